@@ -30,3 +30,9 @@ def seeded_order(seed: int, key) -> Column:
     """A 60-bit sort key from the first 15 hex digits of the hash."""
     digits = F.substring(_key(seed, key), 1, 15)
     return F.conv(digits, 16, 10).cast("bigint")
+
+
+def seeded_uniform(seed: int, *keys) -> Column:
+    """A reproducible pseudo-random number in [0, 1) per combination of ``keys``."""
+    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    return (F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 30)) / F.lit(float(1 << 30))).cast("double")

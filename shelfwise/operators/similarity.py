@@ -144,9 +144,58 @@ def recommend_from_picks(reviews: DataFrame, picks: DataFrame, n: int = 10,
     pairs = (cosine_pairs(cells, picked_books, hot_reader_chunk=hot_reader_chunk)
              .where(F.col("similarity") > 0))
     neighbours = top_k_per_group(pairs, "asin", n + int(max_picks)).drop("rank")
-    scored = (member_picks.join(neighbours, "asin")
+    return rank_from_picks(neighbours, member_picks, n, member)
+
+
+def rank_from_picks(pairs: DataFrame, member_picks: DataFrame, n: int = 10,
+                    member: str = "member_id") -> DataFrame:
+    """Top ``n`` books per member from (asin, neighbor_asin, similarity) pairs.
+
+    ``member_picks`` holds distinct (member, asin) picks.  A candidate's
+    score is its best similarity to any pick; picked books are excluded.
+    """
+    scored = (member_picks.join(pairs, "asin")
               .select(member, F.col("neighbor_asin").alias("asin"), "similarity")
-              .join(member_picks, [member, "asin"], "left_anti")
+              .join(member_picks.select(member, "asin"), [member, "asin"], "left_anti")
               .groupBy(member, "asin").agg(F.max("similarity").alias("score")))
     ranked = top_k_per_group(scored, member, n, score="score", key="asin")
     return ranked.select(member, "rank", "asin", "score")
+
+
+def approx_similar_items(reviews: DataFrame, k: int = 10, min_reviews: int = 4,
+                         sample_scale: float = 16.0, oversample: int = 5, seed: int = 7,
+                         hot_reader_chunk: int = HOT_READER_CHUNK) -> DataFrame:
+    """Approximate top-``k`` lists for catalogues too large for all pairs.
+
+    Products are sampled in the spirit of DIMSUM (Zadeh and Goel): a cell of
+    a book with ``m`` raters is kept with probability
+    ``q = min(1, sample_scale / sqrt(m))`` and weighted by ``1 / q``, so pair
+    sums stay unbiased while the books that dominate the pair count are
+    thinned.  The best ``oversample * k`` candidates per book by the
+    estimate are then re-scored exactly, and the top ``k`` positive ones are
+    returned with their exact cosine.  Sampling is seeded by (book, reader),
+    so reruns agree.
+    """
+    from shelfwise.functions.hashing import seeded_uniform
+
+    supported = supported_items(reviews, min_reviews)
+    cells = rating_matrix(reviews.join(supported, "asin", "left_semi"))
+    ncells = normalized_cells(cells)
+    raters = ncells.groupBy("asin").agg(F.count(F.lit(1)).alias("_m"))
+    keep = F.least(F.lit(1.0), F.lit(sample_scale) / F.sqrt(F.col("_m")))
+    sampled = (ncells.join(raters, "asin").withColumn("_q", keep)
+               .where(seeded_uniform(seed, "asin", "reviewer_id") < F.col("_q"))
+               .select("asin", "reviewer_id", (F.col("_v") / F.col("_q")).alias("rating")))
+    left, right = _salted(sampled.withColumnRenamed("rating", "_v"), "asin", "reviewer_id", hot_reader_chunk)
+    lhs = left.select(F.col("asin").alias("_i"), "reviewer_id", "_salt", F.col("_v").alias("_vi"))
+    rhs = right.select(F.col("asin").alias("_j"), "reviewer_id", "_salt", F.col("_v").alias("_vj"))
+    estimate = (lhs.join(rhs, ["reviewer_id", "_salt"]).where(F.col("_i") != F.col("_j"))
+                .groupBy(F.col("_i").alias("asin"), F.col("_j").alias("neighbor_asin"))
+                .agg(F.sum(F.col("_vi") * F.col("_vj")).alias("similarity")))
+    candidates = top_k_per_group(estimate, "asin", oversample * k).select("asin", "neighbor_asin")
+    mine = ncells.select("asin", "reviewer_id", F.col("_v").alias("_vi"))
+    theirs = ncells.select(F.col("asin").alias("neighbor_asin"), "reviewer_id", F.col("_v").alias("_vj"))
+    exact = (candidates.join(mine, "asin").join(theirs, ["neighbor_asin", "reviewer_id"])
+             .groupBy("asin", "neighbor_asin").agg(F.sum(F.col("_vi") * F.col("_vj")).alias("similarity"))
+             .where(F.col("similarity") > 0))
+    return top_k_per_group(exact, "asin", k).select("asin", "rank", "neighbor_asin", "similarity")

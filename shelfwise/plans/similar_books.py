@@ -100,6 +100,13 @@ def similar_books_for_book(spark: SparkSession, root: str, asin: str | None = No
     return similarity.similar_items(reviews, k, min_reviews, items=request)
 
 
+def similar_books_approx(spark: SparkSession, root: str, k: int = 10, min_reviews: int = 4,
+                         sample_scale: float = 16.0) -> DataFrame:
+    """Approximate top-``k`` similar books, exact similarity on the returned pairs."""
+    reviews = reviews_once(spark, root).select("asin", "reviewer_id", "overall")
+    return similarity.approx_similar_items(reviews, k, min_reviews, sample_scale)
+
+
 def recommend_from_signup_picks(spark: SparkSession, root: str, n: int = 10,
                                 min_reviews: int = 4) -> DataFrame:
     """For each new member, the books most similar to their sign-up picks."""

@@ -122,3 +122,17 @@ def read_review_json(spark: SparkSession, path: str) -> DataFrame:
         "asin", "reviewerID AS reviewer_id", "overall",
         "reviewText AS review_text", "summary",
         "timestamp_seconds(unixReviewTime) AS review_time")
+
+
+def read_stream(spark: SparkSession, root: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of table ``name``: new files under ``root`` arrive as batches.
+
+    The schema is declared; the file name filter keeps the other tables of
+    the same folder out of the stream.
+    """
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("pathGlobFilter", f"{name}.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(root.rstrip("/"))

@@ -28,3 +28,24 @@ def test_matches_sql_on_odd_rows(spark, odd, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_at_sf001(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001, sql))
+
+
+@pytest.mark.parametrize("scale", [16.0, 4.0])
+def test_approximate_lists_recall_and_exact_values(spark, sf001, scale):
+    exact = similar_books.similar_books_top10(spark, sf001).where("similarity > 0").collect()
+    approx = similar_books.similar_books_approx(spark, sf001, sample_scale=scale).collect()
+    want = {}
+    for r in exact:
+        want.setdefault(r["asin"], {})[r["neighbor_asin"]] = r["similarity"]
+    got = {}
+    for r in approx:
+        got.setdefault(r["asin"], {})[r["neighbor_asin"]] = r["similarity"]
+        assert r["similarity"] > 0
+    pairs = {(r["asin"], r["neighbor_asin"]): r["similarity"] for r in
+             similar_books.book_pair_similarity(spark, sf001).collect()}
+    for a, lst in got.items():
+        assert len(lst) <= 10
+        for b, s in lst.items():
+            assert abs(pairs[(a, b)] - s) < 1e-6
+    recalls = [len(set(got.get(a, {})) & set(w)) / len(w) for a, w in want.items()]
+    assert sum(recalls) / len(recalls) >= 0.9
