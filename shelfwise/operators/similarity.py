@@ -82,6 +82,32 @@ def cosine_pairs(cells: DataFrame, items: DataFrame | None = None, item: str = "
             .select(F.col("_p.a").alias("asin"), F.col("_p.b").alias("neighbor_asin"), "similarity"))
 
 
+def cosine_pairs_for_request(cells: DataFrame, request: DataFrame, item: str = "asin",
+                             user: str = "reviewer_id", value: str = "rating") -> DataFrame:
+    """(asin, neighbor_asin, similarity) for a few requested books.
+
+    The cells are materialised once; from them only the requested books'
+    readers and the books those readers rated are used: norms are summed
+    for those books alone, and each reader of a
+    requested book contributes one product per book they rated, so the work
+    is linear in the requesters' histories rather than quadratic.
+    """
+    wanted = request.select(item).distinct()
+    cells = checkpoint(cells.select(item, user, value))
+    mine = cells.join(wanted, item, "left_semi")
+    readers = mine.select(user).distinct()
+    near = cells.join(readers, user, "left_semi")
+    related = near.select(item).distinct()
+    norms = (cells.join(related, item, "left_semi").groupBy(item)
+             .agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("_norm")))
+    lhs = (mine.join(norms, item).where(F.col("_norm") > 0)
+           .select(F.col(item).alias("asin"), user, (F.col(value) / F.col("_norm")).alias("_vi")))
+    rhs = (near.join(norms, item).where(F.col("_norm") > 0)
+           .select(F.col(item).alias("neighbor_asin"), user, (F.col(value) / F.col("_norm")).alias("_vj")))
+    return (lhs.join(rhs, user).where(F.col("asin") != F.col("neighbor_asin"))
+            .groupBy("asin", "neighbor_asin").agg(F.sum(F.col("_vi") * F.col("_vj")).alias("similarity")))
+
+
 def rank_order(score: str = "similarity", key: str = "neighbor_asin"):
     """Score rounded to 6 decimals descending, then key ascending by code point."""
     return [F.round(F.col(score), 6).desc(), F.col(key).asc()]
@@ -97,18 +123,23 @@ def top_k_per_group(df: DataFrame, group: str, k: int, score: str = "similarity"
 
 def similar_items(reviews: DataFrame, k: int = 10, min_reviews: int = 4,
                   items: DataFrame | None = None,
-                  hot_reader_chunk: int = HOT_READER_CHUNK) -> DataFrame:
+                  hot_reader_chunk: int = HOT_READER_CHUNK, request: bool = False) -> DataFrame:
     """The ``k`` most similar supported books of each supported book.
 
     Books are ranked by cosine similarity (rounded to 6 places, descending),
     then by key.  When fewer than ``k`` books share a reader, books of
     similarity 0 fill the list in key order, so every supported book gets
     ``min(k, supported - 1)`` neighbours.  ``items`` restricts the books
-    whose lists are computed.
+    whose lists are computed; with ``request`` set they are a handful of
+    requested books and only their readers' neighbourhoods are computed.
     """
     supported = supported_items(reviews, min_reviews)
     cells = rating_matrix(reviews.join(supported, "asin", "left_semi"))
-    positive = cosine_pairs(cells, items, hot_reader_chunk=hot_reader_chunk).where(F.col("similarity") > 0)
+    if request and items is not None:
+        pairs = cosine_pairs_for_request(cells, items)
+    else:
+        pairs = cosine_pairs(cells, items, hot_reader_chunk=hot_reader_chunk)
+    positive = pairs.where(F.col("similarity") > 0)
     top_positive = top_k_per_group(positive, "asin", k).drop("rank")
 
     # The zero fill needs at most k books outside a book's positive list and

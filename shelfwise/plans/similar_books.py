@@ -88,8 +88,8 @@ def similar_books_for_book(spark: SparkSession, root: str, asin: str | None = No
                            k: int = 10, min_reviews: int = 4) -> DataFrame:
     """One request: the ``k`` books most similar to ``asin``.
 
-    Only pairs whose first book is ``asin`` are computed, so the work is
-    that of the requested book's readers, not of the whole matrix.  Without
+    Only the requested book's readers and the books they rated are
+    touched, so the work is that of one neighbourhood, not the whole matrix.  Without
     ``asin`` the most-reviewed book is used.
     """
     reviews = reviews_once(spark, root).select("asin", "reviewer_id", "overall")
@@ -97,7 +97,7 @@ def similar_books_for_book(spark: SparkSession, root: str, asin: str | None = No
         request = most_reviewed_book(reviews)
     else:
         request = spark.createDataFrame([(asin,)], "asin string")
-    return similarity.similar_items(reviews, k, min_reviews, items=request)
+    return similarity.similar_items(reviews, k, min_reviews, items=request, request=True)
 
 
 def similar_books_approx(spark: SparkSession, root: str, k: int = 10, min_reviews: int = 4,
