@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import factors, splits, text_model
 from shelfwise.sources import artifacts
 
+# Made-up review vocabulary for the test: one disjoint word list per star.
 STAR_WORDS = {
     1: ["awful", "dreadful", "terrible", "worst", "unreadable"],
     2: ["weak", "dull", "tedious", "flat", "disappointing"],
