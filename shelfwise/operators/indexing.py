@@ -24,10 +24,28 @@ def fit_id_index(df: DataFrame, key: str, idx: str) -> DataFrame:
 
 def encode_ids(df: DataFrame, reader_index: DataFrame, book_index: DataFrame,
                reader: str = "reviewer_id", book: str = "asin",
-               reader_idx: str = "reviewer_idx", book_idx: str = "asin_idx") -> DataFrame:
-    """Attach both indices; rows whose keys are missing from an index drop out."""
-    return (df.join(reader_index.select(reader, reader_idx), reader)
-            .join(book_index.select(book, book_idx), book))
+               reader_idx: str = "reviewer_idx", book_idx: str = "asin_idx",
+               invalid: str = "skip") -> DataFrame:
+    """Attach both indices.
+
+    ``invalid='skip'`` drops rows whose key is null or missing from an index;
+    ``invalid='error'`` fails the job on the first such row instead, so a
+    key that validation should have removed cannot slip through silently.
+    """
+    if invalid == "skip":
+        return (df.join(reader_index.select(reader, reader_idx), reader)
+                .join(book_index.select(book, book_idx), book))
+    if invalid != "error":
+        raise ValueError("invalid must be 'skip' or 'error'")
+    joined = (df.join(reader_index.select(reader, reader_idx), reader, "left")
+              .join(book_index.select(book, book_idx), book, "left"))
+
+    def checked(idx: str, key: str):
+        message = F.concat(F.lit(f"unindexed {key}: "), F.coalesce(F.col(key), F.lit("null")))
+        return F.when(F.col(idx).isNull(), F.raise_error(message)).otherwise(F.col(idx)).cast("int")
+
+    return (joined.withColumn(reader_idx, checked(reader_idx, reader))
+            .withColumn(book_idx, checked(book_idx, book)))
 
 
 def decode_ids(df: DataFrame, index: DataFrame, idx: str = "asin_idx",

@@ -83,7 +83,7 @@ def encode_review_ids(spark: SparkSession, root: str) -> DataFrame:
              .select("review_id", "asin", "reviewer_id", "overall"))
     readers = indexing.fit_id_index(keyed, "reviewer_id", "reviewer_idx")
     books = indexing.fit_id_index(keyed, "asin", "asin_idx")
-    return (indexing.encode_ids(keyed, readers, books)
+    return (indexing.encode_ids(keyed, readers, books, invalid="error")
             .select("review_id", "asin", "reviewer_id", "overall", "reviewer_idx", "asin_idx"))
 
 

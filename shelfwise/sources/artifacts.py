@@ -15,6 +15,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,6 +91,16 @@ def load_factors(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACTOR_SCHEMA).parquet(path).select("side", "id", "features")
 
 
+def save_factor_model(model: ALSModel, path: str) -> None:
+    """Save a fitted ALS model; the path must not exist."""
+    model.save(path)
+
+
+def load_factor_model(path: str) -> ALSModel:
+    """Load an ALS model saved by ``save_factor_model``."""
+    return ALSModel.load(path)
+
+
 def save_text_model(model: PipelineModel, path: str) -> None:
     """Save a text classifier; the path must not exist."""
     model.save(path)

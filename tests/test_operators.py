@@ -131,3 +131,18 @@ def test_regression_metrics_hand_case(spark):
     m = metrics.regression_metrics(df).first()
     assert m["n_scored"] == 4
     assert abs(m["rmse"] - 1.145644) < 1e-6 and abs(m["mae"] - 0.875) < 1e-12
+
+
+def test_encode_ids_skips_or_fails_on_unknown_keys(spark):
+    from shelfwise.operators import indexing
+    import pytest
+    reviews = spark.createDataFrame([(1, "r1", "b1"), (2, "r2", "b1"), (3, None, "b2"), (4, "r9", "b9")],
+                                    "review_id long, reviewer_id string, asin string")
+    known = reviews.where("review_id < 3")
+    readers = indexing.fit_id_index(known, "reviewer_id", "reviewer_idx")
+    books = indexing.fit_id_index(known, "asin", "asin_idx")
+    assert sorted(r["review_id"] for r in indexing.encode_ids(reviews, readers, books).collect()) == [1, 2]
+    with pytest.raises(Exception):
+        indexing.encode_ids(reviews, readers, books, invalid="error").collect()
+    ok = indexing.encode_ids(known, readers, books, invalid="error").collect()
+    assert sorted((r["review_id"], r["reviewer_idx"], r["asin_idx"]) for r in ok) == [(1, 0, 0), (2, 1, 0)]
