@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.scores import is_valid_star
 from shelfwise.operators import aggregates
 from shelfwise.sources.tables import read_table, reviews_once
 
@@ -87,3 +88,34 @@ def dense_rating_matrix(spark: SparkSession, root: str, readers=None, n_readers:
 def books_table(spark: SparkSession, root: str) -> DataFrame:
     """The book catalogue with titles."""
     return read_table(spark, root, "books")
+
+
+BOOK_RATING_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM book_reviews WHERE asin IS NOT NULL),
+s AS (SELECT asin, count(*) AS n_reviews, count(overall) FILTER (WHERE overall IN (1.0, 2.0, 3.0, 4.0, 5.0)) AS n_rated,
+             avg(overall) FILTER (WHERE overall IN (1.0, 2.0, 3.0, 4.0, 5.0)) AS mean_rating,
+             avg(CASE WHEN verified THEN 1.0 ELSE 0.0 END) AS verified_share
+      FROM r GROUP BY asin)
+SELECT s.asin, b.title, b.author, b.category, s.n_reviews, s.n_rated, s.mean_rating, s.verified_share
+FROM s LEFT JOIN books b ON b.asin = s.asin
+"""
+
+
+def book_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewed book: catalogue fields, review count, valid-star mean and verified share.
+
+    This is the book card shown next to a recommendation.  Ratings outside
+    the whole stars 1..5 are not averaged; every review row counts towards
+    ``n_reviews``.
+    """
+    reviews = reviews_once(spark, root).where(F.col("asin").isNotNull())
+    valid = is_valid_star("overall")
+    stats = reviews.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count(F.when(valid, F.lit(1))).alias("n_rated"),
+        F.avg(F.when(valid, F.col("overall"))).alias("mean_rating"),
+        F.avg(F.col("verified").cast("double")).alias("verified_share"))
+    books = read_table(spark, root, "books").select("asin", "title", "author", "category")
+    return (stats.join(books, "asin", "left")
+            .select("asin", "title", "author", "category", "n_reviews", "n_rated",
+                    "mean_rating", "verified_share"))

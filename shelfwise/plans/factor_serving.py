@@ -160,3 +160,17 @@ def recommend_all_reviewers(spark: SparkSession, root: str, n: int = 5) -> DataF
     books = read_table(spark, root, "book_factors").join(catalog, "asin", "left_semi")
     seen = reviews.where(F.col("reviewer_id").isNotNull() & F.col("asin").isNotNull())
     return recommend.top_n_unseen_all(read_table(spark, root, "user_factors"), books, seen, n)
+
+
+RECOMMENDATIONS_WITH_TITLES_SQL = """
+WITH k AS (""" + RECOMMEND_ALL_REVIEWERS_SQL + """)
+SELECT k.reviewer_id, k.rank, k.asin, b.title, b.author, k.score
+FROM k LEFT JOIN books b ON b.asin = k.asin
+"""
+
+
+def recommendations_with_titles(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The nightly top-``n`` per model reader, with the book's title and author for display."""
+    top = recommend_all_reviewers(spark, root, n)
+    books = read_table(spark, root, "books").select("asin", "title", "author")
+    return top.join(books, "asin", "left").select("reviewer_id", "rank", "asin", "title", "author", "score")
