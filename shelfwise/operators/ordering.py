@@ -18,11 +18,13 @@ _OFFSET_BITS = 33  # monotonically_increasing_id keeps the row number in the low
 
 
 def with_global_position(df: DataFrame, order, name: str = "position",
-                         partitions: int | None = None) -> DataFrame:
+                         partitions: int | None = None, with_total: bool = False):
     """Add ``name``: the 0-based position of each row under ``order``.
 
     ``order`` is a list of sort columns; it must be a total order (break ties
-    with a key) for positions to be reproducible.
+    with a key) for positions to be reproducible.  With ``with_total`` the
+    result is ``(frame, row count)``; the count comes from the per-partition
+    counts, so it costs no extra pass over the data.
     """
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -31,8 +33,15 @@ def with_global_position(df: DataFrame, order, name: str = "position",
                         .withColumn("_mid", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = counts.select("_part", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    if with_total:
+        # Read twice (total and join): materialise the one-row-per-partition table once.
+        offsets = checkpoint(offsets)
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), _OFFSET_BITS)
-    return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + local).cast("bigint"))
-            .drop("_part", "_mid", "_offset"))
+    placed = (tagged.join(F.broadcast(offsets.drop("_n")), "_part")
+              .withColumn(name, (F.col("_offset") + local).cast("bigint"))
+              .drop("_part", "_mid", "_offset"))
+    if not with_total:
+        return placed
+    total = offsets.agg(F.sum("_n")).first()[0] or 0
+    return placed, int(total)
