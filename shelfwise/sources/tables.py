@@ -125,14 +125,18 @@ def read_review_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, root: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of table ``name``: new files under ``root`` arrive as batches.
-
-    The schema is declared; the file name filter keeps the other tables of
-    the same folder out of the stream.
+                max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                folder: bool = False) -> DataFrame:
+    """A streaming read of table ``name``: new files arrive as micro-batches.
+
+    By default the table is the file ``<root>/<name>.<fmt>`` among other
+    tables in ``root``; with ``folder`` it is every file arriving in
+    ``<root>/<name>/`` (how a log usually lands).  ``fmt`` is any file
+    source format, e.g. ``parquet`` or ``json``.  The schema is declared.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.format(fmt).schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root.rstrip("/"))
+    if folder:
+        return reader.load(f"{root.rstrip('/')}/{name}")
+    return reader.option("pathGlobFilter", f"{name}.{fmt}").load(root.rstrip("/"))
