@@ -119,3 +119,27 @@ def book_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     return (stats.join(books, "asin", "left")
             .select("asin", "title", "author", "category", "n_reviews", "n_rated",
                     "mean_rating", "verified_share"))
+
+
+REVIEW_COUNT_TREND_SQL = """
+WITH r AS (SELECT DISTINCT * FROM book_reviews WHERE asin IS NOT NULL)
+SELECT asin, CAST(date_trunc('week', review_time AT TIME ZONE 'UTC') AS DATE) AS week_start,
+       count(*) AS n_reviews
+FROM r GROUP BY 1, 2
+"""
+
+
+def review_count_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per book per ISO week (Monday start, UTC) of ``review_time``.
+
+    Recent weeks show which books are popular now, for refreshing the
+    sign-up list between full recounts.  A single grouping with map-side
+    combine; a hot book spreads over its weeks.
+    """
+    reviews = reviews_once(spark, root).where(F.col("asin").isNotNull())
+    # Whole UTC days since 1970-01-01 (a Thursday), back to that week's Monday.
+    days = F.floor(F.unix_seconds("review_time") / F.lit(86400)).cast("int")
+    monday = days - F.pmod(days + F.lit(3), F.lit(7))
+    week = F.date_add(F.lit("1970-01-01").cast("date"), monday)
+    return (reviews.groupBy("asin", week.alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("n_reviews")))

@@ -174,3 +174,45 @@ def recommendations_with_titles(spark: SparkSession, root: str, n: int = 5) -> D
     top = recommend_all_reviewers(spark, root, n)
     books = read_table(spark, root, "books").select("asin", "title", "author")
     return top.join(books, "asin", "left").select("reviewer_id", "rank", "asin", "title", "author", "score")
+
+
+RECOMMENDATION_COVERAGE_SQL = """
+WITH k AS (""" + RECOMMEND_ALL_REVIEWERS_SQL + """),
+r AS (SELECT DISTINCT * FROM book_reviews),
+cat AS (SELECT DISTINCT asin FROM r WHERE asin IS NOT NULL AND asin IN (SELECT asin FROM book_factors))
+SELECT (SELECT count(*) FROM user_factors) AS n_readers_in_model,
+       (SELECT count(DISTINCT reviewer_id) FROM k) AS n_readers_served,
+       (SELECT count(*) FROM cat) AS n_candidate_books,
+       (SELECT count(DISTINCT asin) FROM k) AS n_books_recommended,
+       (SELECT count(DISTINCT asin) FROM k) / (SELECT count(*) FROM cat) AS book_coverage,
+       (SELECT max(c) FROM (SELECT count(*) AS c FROM k GROUP BY asin)) / (SELECT count(*) FROM k) AS top_book_share
+"""
+
+
+def recommendation_coverage(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """How widely the nightly top-``n`` lists spread over readers and books.
+
+    One row: readers in the model and readers served, candidate books (in
+    the catalogue with factors) and books recommended at least once, the
+    share of candidates recommended, and the largest share of all
+    recommendation slots taken by a single book -- a popularity-bias alarm.
+    Each figure is one aggregate over distributed data; only the six
+    numbers reach the driver.
+    """
+    top = recommend_all_reviewers(spark, root, n)
+    reviews = reviews_once(spark, root).select("asin")
+    candidates = item_catalog(reviews).join(read_table(spark, root, "book_factors").select("asin"),
+                                            "asin", "left_semi")
+    top = top.persist()
+    per_book = top.groupBy("asin").agg(F.count(F.lit(1)).alias("_slots"))
+    served, slots = top.agg(F.countDistinct("reviewer_id"), F.count(F.lit(1))).first()
+    recommended, busiest = per_book.agg(F.count(F.lit(1)), F.max("_slots")).first()
+    in_model = read_table(spark, root, "user_factors").count()
+    n_candidates = candidates.count()
+    top.unpersist()
+    row = (in_model, served, n_candidates, recommended,
+           recommended / n_candidates if n_candidates else None,
+           (busiest or 0) / slots if slots else None)
+    return spark.createDataFrame([row], "n_readers_in_model bigint, n_readers_served bigint, "
+                                        "n_candidate_books bigint, n_books_recommended bigint, "
+                                        "book_coverage double, top_book_share double")
