@@ -46,28 +46,28 @@ FROM c ORDER BY n_reviews DESC, asin LIMIT 30
 
 def book_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Distinct reviewed books: the candidate catalogue for recommendations."""
-    return aggregates.item_catalog(reviews_once(spark, root))
+    return aggregates.item_catalog(reviews_once(spark, root, ["asin"]))
 
 
 def book_review_counts(spark: SparkSession, root: str) -> DataFrame:
     """Review rows per book, the support measure behind filtering and sign-up."""
-    return aggregates.item_review_counts(reviews_once(spark, root))
+    return aggregates.item_review_counts(reviews_once(spark, root, ["asin"]))
 
 
 def reviews_with_min_support(spark: SparkSession, root: str, min_reviews: int = 4) -> DataFrame:
     """Reviews of books with at least ``min_reviews`` review rows."""
-    reviews = reviews_once(spark, root).select("review_id", "asin", "reviewer_id", "overall")
+    reviews = reviews_once(spark, root, ["review_id", "asin", "reviewer_id", "overall"]).select("review_id", "asin", "reviewer_id", "overall")
     return aggregates.filter_min_support(reviews, min_reviews)
 
 
 def book_rating_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Sparse (book, reader) cells holding the mean of the reader's ratings."""
-    return aggregates.rating_matrix(reviews_once(spark, root))
+    return aggregates.rating_matrix(reviews_once(spark, root, ["asin", "reviewer_id", "overall"]))
 
 
 def signup_popular_books(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
     """The ``n`` most-reviewed books offered on the sign-up page."""
-    return aggregates.popular_items(reviews_once(spark, root), n)
+    return aggregates.popular_items(reviews_once(spark, root, ["asin"]), n)
 
 
 def dense_rating_matrix(spark: SparkSession, root: str, readers=None, n_readers: int = 20) -> DataFrame:
@@ -76,7 +76,7 @@ def dense_rating_matrix(spark: SparkSession, root: str, readers=None, n_readers:
     Without ``readers`` the ``n_readers`` most active readers are chosen (ties
     by key); a dense matrix over every reader would not fit any machine.
     """
-    reviews = reviews_once(spark, root)
+    reviews = reviews_once(spark, root, ["asin", "reviewer_id", "overall"])
     cells = aggregates.rating_matrix(reviews)
     if readers is None:
         active = (cells.groupBy("reviewer_id").agg(F.count(F.lit(1)).alias("n"))
@@ -108,7 +108,7 @@ def book_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     the whole stars 1..5 are not averaged; every review row counts towards
     ``n_reviews``.
     """
-    reviews = reviews_once(spark, root).where(F.col("asin").isNotNull())
+    reviews = reviews_once(spark, root, ["asin", "overall", "verified"]).where(F.col("asin").isNotNull())
     valid = is_valid_star("overall")
     stats = reviews.groupBy("asin").agg(
         F.count(F.lit(1)).alias("n_reviews"),
@@ -136,7 +136,7 @@ def review_count_trend(spark: SparkSession, root: str) -> DataFrame:
     sign-up list between full recounts.  A single grouping with map-side
     combine; a hot book spreads over its weeks.
     """
-    reviews = reviews_once(spark, root).where(F.col("asin").isNotNull())
+    reviews = reviews_once(spark, root, ["asin", "review_time"]).where(F.col("asin").isNotNull())
     # Whole UTC days since 1970-01-01 (a Thursday), back to that week's Monday.
     days = F.floor(F.unix_seconds("review_time") / F.lit(86400)).cast("int")
     monday = days - F.pmod(days + F.lit(3), F.lit(7))

@@ -83,20 +83,22 @@ SELECT reviewer_id, CAST(rank AS INTEGER) AS rank, asin, score FROM k WHERE rank
 
 
 def _activity_readers(spark: SparkSession, root: str) -> DataFrame:
-    return (activity_once(spark, root).where(F.col("reviewer_id").isNotNull())
+    return (activity_once(spark, root, ["reviewer_id"]).where(F.col("reviewer_id").isNotNull())
             .select("reviewer_id").distinct())
 
 
 def predict_ratings(spark: SparkSession, root: str) -> DataFrame:
     """The served model's prediction for every review with both factor vectors."""
-    reviews = (reviews_once(spark, root).where(F.col("asin").isNotNull() & F.col("reviewer_id").isNotNull())
+    reviews = (reviews_once(spark, root, ["reviewer_id", "asin"])
+               .where(F.col("asin").isNotNull() & F.col("reviewer_id").isNotNull())
                .select("review_id", "reviewer_id", "asin"))
     return recommend.predict_pairs(reviews, read_table(spark, root, "user_factors"),
                                    read_table(spark, root, "book_factors"))
 
 
 def _scored_reviews(spark: SparkSession, root: str) -> DataFrame:
-    reviews = usable_ratings(reviews_once(spark, root)).select("reviewer_id", "asin", "overall")
+    reviews = usable_ratings(reviews_once(spark, root, ["reviewer_id", "asin", "overall"])).select(
+        "reviewer_id", "asin", "overall")
     return recommend.predict_pairs(reviews, read_table(spark, root, "user_factors"),
                                    read_table(spark, root, "book_factors"))
 
@@ -117,20 +119,20 @@ def reviewer_history(spark: SparkSession, root: str, readers: DataFrame | None =
     Readers default to everyone active in the activity log.
     """
     requested = readers if readers is not None else _activity_readers(spark, root)
-    history = recommend.user_history(reviews_once(spark, root), requested)
+    history = recommend.user_history(reviews_once(spark, root, ["reviewer_id", "asin"]), requested)
     return history.select("reviewer_id", "asin", "review_id")
 
 
 def unseen_books(spark: SparkSession, root: str, readers: DataFrame | None = None) -> DataFrame:
     """Every catalogue book each requested reader has not reviewed."""
-    reviews = reviews_once(spark, root).select("reviewer_id", "asin")
+    reviews = reviews_once(spark, root, ["reviewer_id", "asin"]).select("reviewer_id", "asin")
     requested = readers if readers is not None else _activity_readers(spark, root)
     return recommend.unseen_items(item_catalog(reviews), requested, reviews)
 
 
 def candidate_pairs(spark: SparkSession, root: str, readers: DataFrame | None = None) -> DataFrame:
     """(reader, book) pairs the factor model must score: both have factors, book unseen."""
-    reviews = reviews_once(spark, root).select("reviewer_id", "asin")
+    reviews = reviews_once(spark, root, ["reviewer_id", "asin"]).select("reviewer_id", "asin")
     requested = readers if readers is not None else _activity_readers(spark, root)
     in_model = requested.join(read_table(spark, root, "user_factors").select("reviewer_id"),
                               "reviewer_id", "left_semi")
@@ -155,7 +157,7 @@ def route_serving_users(spark: SparkSession, root: str, readers: DataFrame | Non
 
 def recommend_all_reviewers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Nightly batch: every model reader's ``n`` best unseen catalogue books."""
-    reviews = reviews_once(spark, root).select("reviewer_id", "asin")
+    reviews = reviews_once(spark, root, ["reviewer_id", "asin"]).select("reviewer_id", "asin")
     catalog = item_catalog(reviews)
     books = read_table(spark, root, "book_factors").join(catalog, "asin", "left_semi")
     seen = reviews.where(F.col("reviewer_id").isNotNull() & F.col("asin").isNotNull())
@@ -200,7 +202,7 @@ def recommendation_coverage(spark: SparkSession, root: str, n: int = 5) -> DataF
     numbers reach the driver.
     """
     top = recommend_all_reviewers(spark, root, n)
-    reviews = reviews_once(spark, root).select("asin")
+    reviews = reviews_once(spark, root, ["asin"]).select("asin")
     candidates = item_catalog(reviews).join(read_table(spark, root, "book_factors").select("asin"),
                                             "asin", "left_semi")
     top = top.persist()

@@ -68,17 +68,17 @@ FROM o, n
 
 def fit_book_index(spark: SparkSession, root: str) -> DataFrame:
     """Dense book indices, most reviewed first."""
-    return indexing.fit_id_index(reviews_once(spark, root), "asin", "asin_idx")
+    return indexing.fit_id_index(reviews_once(spark, root, ["asin"]), "asin", "asin_idx")
 
 
 def fit_reviewer_index(spark: SparkSession, root: str) -> DataFrame:
     """Dense reader indices, most active first."""
-    return indexing.fit_id_index(reviews_once(spark, root), "reviewer_id", "reviewer_idx")
+    return indexing.fit_id_index(reviews_once(spark, root, ["reviewer_id"]), "reviewer_id", "reviewer_idx")
 
 
 def encode_review_ids(spark: SparkSession, root: str) -> DataFrame:
     """Reviews with both keys, carrying indices fitted on those same reviews."""
-    keyed = (reviews_once(spark, root)
+    keyed = (reviews_once(spark, root, ["asin", "reviewer_id", "overall"])
              .where(F.col("asin").isNotNull() & F.col("reviewer_id").isNotNull())
              .select("review_id", "asin", "reviewer_id", "overall"))
     readers = indexing.fit_id_index(keyed, "reviewer_id", "reviewer_idx")
@@ -89,7 +89,7 @@ def encode_review_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_book_indices(spark: SparkSession, root: str) -> DataFrame:
     """Keys for every index from -1 to N; the two out-of-range ends decode to null."""
-    books = indexing.fit_id_index(reviews_once(spark, root), "asin", "asin_idx")
+    books = indexing.fit_id_index(reviews_once(spark, root, ["asin"]), "asin", "asin_idx")
     n = books.count()
     request = spark.range(-1, n + 1).select(F.col("id").cast("int").alias("asin_idx"))
     return indexing.decode_ids(request, books).select("asin_idx", "asin")
@@ -98,11 +98,11 @@ def decode_book_indices(spark: SparkSession, root: str) -> DataFrame:
 def split_train_test(spark: SparkSession, root: str, train_weight: float = 0.75,
                      seed: int = RATING_SPLIT_SEED) -> DataFrame:
     """Usable reviews split about 75/25 by a seeded hash of the review id."""
-    usable = usable_ratings(reviews_once(spark, root)).select("review_id")
+    usable = usable_ratings(reviews_once(spark, root, ["asin", "reviewer_id", "overall"])).select("review_id")
     return splits.hash_split(usable, "review_id", train_weight, seed)
 
 
 def split_train_val_test(spark: SparkSession, root: str, seed: int = TEXT_SPLIT_SEED) -> DataFrame:
     """Labelled reviews split 90/5/5 with exact counts."""
-    labelled = labelled_reviews(reviews_once(spark, root)).select("review_id")
+    labelled = labelled_reviews(reviews_once(spark, root, ["overall"])).select("review_id")
     return splits.exact_split(labelled, "review_id", seed).select("review_id", "split")

@@ -66,7 +66,7 @@ SELECT member_id, CAST(rank AS INTEGER) AS rank, asin, score FROM ranked WHERE r
 
 def book_pair_similarity(spark: SparkSession, root: str, min_reviews: int = 4) -> DataFrame:
     """Cosine similarity of every ordered pair of supported books sharing a reader."""
-    reviews = reviews_once(spark, root).select("asin", "reviewer_id", "overall")
+    reviews = reviews_once(spark, root, ["asin", "reviewer_id", "overall"]).select("asin", "reviewer_id", "overall")
     supported = aggregates.supported_items(reviews, min_reviews)
     cells = aggregates.rating_matrix(reviews.join(supported, "asin", "left_semi"))
     return similarity.cosine_pairs(cells).where(F.col("similarity") > 0)
@@ -74,7 +74,7 @@ def book_pair_similarity(spark: SparkSession, root: str, min_reviews: int = 4) -
 
 def similar_books_top10(spark: SparkSession, root: str, k: int = 10, min_reviews: int = 4) -> DataFrame:
     """The ``k`` most similar books of every supported book, zero-filled."""
-    reviews = reviews_once(spark, root).select("asin", "reviewer_id", "overall")
+    reviews = reviews_once(spark, root, ["asin", "reviewer_id", "overall"]).select("asin", "reviewer_id", "overall")
     return similarity.similar_items(reviews, k, min_reviews)
 
 
@@ -92,7 +92,7 @@ def similar_books_for_book(spark: SparkSession, root: str, asin: str | None = No
     touched, so the work is that of one neighbourhood, not the whole matrix.  Without
     ``asin`` the most-reviewed book is used.
     """
-    reviews = reviews_once(spark, root).select("asin", "reviewer_id", "overall")
+    reviews = reviews_once(spark, root, ["asin", "reviewer_id", "overall"]).select("asin", "reviewer_id", "overall")
     if asin is None:
         request = most_reviewed_book(reviews)
     else:
@@ -103,13 +103,13 @@ def similar_books_for_book(spark: SparkSession, root: str, asin: str | None = No
 def similar_books_approx(spark: SparkSession, root: str, k: int = 10, min_reviews: int = 4,
                          sample_scale: float = 16.0) -> DataFrame:
     """Approximate top-``k`` similar books, exact similarity on the returned pairs."""
-    reviews = reviews_once(spark, root).select("asin", "reviewer_id", "overall")
+    reviews = reviews_once(spark, root, ["asin", "reviewer_id", "overall"]).select("asin", "reviewer_id", "overall")
     return similarity.approx_similar_items(reviews, k, min_reviews, sample_scale)
 
 
 def recommend_from_signup_picks(spark: SparkSession, root: str, n: int = 10,
                                 min_reviews: int = 4) -> DataFrame:
     """For each new member, the books most similar to their sign-up picks."""
-    reviews = reviews_once(spark, root).select("asin", "reviewer_id", "overall")
+    reviews = reviews_once(spark, root, ["asin", "reviewer_id", "overall"]).select("asin", "reviewer_id", "overall")
     picks = read_table(spark, root, "signup_picks")
     return similarity.recommend_from_picks(reviews, picks, n, min_reviews)

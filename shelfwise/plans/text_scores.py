@@ -86,7 +86,7 @@ def sentiment_from_logits(spark: SparkSession, root: str, scorer: str = DEFAULT_
 
 def composite_scores(spark: SparkSession, root: str, scorer: str = DEFAULT_SCORER) -> DataFrame:
     """Each review's rating blended with its text sentiment."""
-    reviews = reviews_once(spark, root).select("review_id", "overall")
+    reviews = reviews_once(spark, root, ["review_id", "overall"]).select("review_id", "overall")
     scored = reviews.join(sentiments(spark, root, scorer), "review_id", "left")
     return scored.select("review_id", "overall", "sentiment",
                          composite_score("overall", "sentiment").alias("composite_score"))
@@ -99,7 +99,7 @@ def composite_score_distribution(spark: SparkSession, root: str, scorer: str = D
 
 def evaluated_scores(spark: SparkSession, root: str) -> DataFrame:
     """(scorer, logits, label, prediction) for scored reviews with a whole-star rating."""
-    labelled = (reviews_once(spark, root).where(is_valid_star("overall"))
+    labelled = (reviews_once(spark, root, ["overall"]).where(is_valid_star("overall"))
                 .select("review_id", F.col("overall").cast("int").alias("label")))
     rows = logits_once(spark, root).where(F.col("logits").isNotNull())
     return (rows.join(labelled, "review_id")

@@ -67,6 +67,13 @@ BOOK_FACTORS = T.StructType([
     T.StructField("features", T.ArrayType(T.FloatType())),
 ])
 
+#: Review fields the training and serving jobs read (the key is always added).
+REVIEW_FIELDS = ("asin", "reviewer_id", "overall", "review_text", "review_time")
+#: Review fields the text classifier reads.
+TEXT_FIELDS = ("overall", "review_text")
+#: Activity fields folded into the history (the key ``event_id`` is always added).
+ACTIVITY_FIELDS = ("review_id", "reviewer_id", "asin", "overall", "review_text", "event_time", "received_at")
+
 SCHEMAS: dict[str, T.StructType] = {
     "book_reviews": BOOK_REVIEWS,
     "books": BOOKS,
@@ -87,19 +94,34 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def reviews_once(spark: SparkSession, root: str) -> DataFrame:
-    """Book reviews with each ``review_id`` kept once."""
-    return read_table(spark, root, "book_reviews").dropDuplicates(["review_id"])
+def _once(df: DataFrame, key, columns) -> DataFrame:
+    """One row per ``key``: re-delivered copies are identical in every column.
+
+    With ``columns`` the key and those columns are read and duplicates are
+    removed as whole rows (``distinct``), a hash aggregation that prunes
+    every other column at the scan.  Without them all columns are kept and
+    duplicates are dropped on the key.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    if columns is None:
+        return df.dropDuplicates(keys)
+    wanted = keys + [c for c in columns if c not in keys]
+    return df.select(*wanted).distinct()
+
+
+def reviews_once(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """Book reviews with each ``review_id`` kept once (``review_id`` plus ``columns``)."""
+    return _once(read_table(spark, root, "book_reviews"), "review_id", columns)
 
 
-def activity_once(spark: SparkSession, root: str) -> DataFrame:
+def activity_once(spark: SparkSession, root: str, columns=None) -> DataFrame:
     """Reader activity with each replayed ``event_id`` kept once."""
-    return read_table(spark, root, "reader_activity").dropDuplicates(["event_id"])
+    return _once(read_table(spark, root, "reader_activity"), "event_id", columns)
 
 
-def logits_once(spark: SparkSession, root: str) -> DataFrame:
+def logits_once(spark: SparkSession, root: str, columns=("logits",)) -> DataFrame:
     """Text-scorer outputs with exact repeats of (review, scorer) kept once."""
-    return read_table(spark, root, "review_logits").dropDuplicates(["review_id", "scorer"])
+    return _once(read_table(spark, root, "review_logits"), ["review_id", "scorer"], columns)
 
 
 def read_review_json(spark: SparkSession, path: str) -> DataFrame:
