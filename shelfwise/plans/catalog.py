@@ -85,11 +85,6 @@ def dense_rating_matrix(spark: SparkSession, root: str, readers=None, n_readers:
     return aggregates.dense_rating_matrix(cells, readers)
 
 
-def books_table(spark: SparkSession, root: str) -> DataFrame:
-    """The book catalogue with titles."""
-    return read_table(spark, root, "books")
-
-
 BOOK_RATING_SUMMARY_SQL = """
 WITH r AS (SELECT DISTINCT * FROM book_reviews WHERE asin IS NOT NULL),
 s AS (SELECT asin, count(*) AS n_reviews, count(overall) FILTER (WHERE overall IN (1.0, 2.0, 3.0, 4.0, 5.0)) AS n_rated,
