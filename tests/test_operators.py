@@ -99,9 +99,9 @@ def test_top_n_unseen_all_matches_brute_force(spark):
     bf = spark.createDataFrame(books, "asin string, features array<float>")
     sf = spark.createDataFrame(seen, "reviewer_id string, asin string")
     seen_set = set(seen)
-    for block_rows in (4, 4096):
+    for block_rows, chunk in ((4, 512), (4096, 512), (4096, 3)):
         got = {(r[0], r[1]): (r[2], r[3]) for r in
-               recommend.top_n_unseen_all(uf, bf, sf, n=5, block_rows=block_rows).collect()}
+               recommend.top_n_unseen_all(uf, bf, sf, n=5, block_rows=block_rows, chunk=chunk).collect()}
         for u, fu in users:
             cands = sorted(((-round(float(np.dot(fu, fb)), 6), b, float(np.dot(fu, fb)))
                             for b, fb in books if (u, b) not in seen_set))[:5]
