@@ -71,6 +71,7 @@ def test_cosine_pairs_match_brute_force_with_hot_reader_split(spark):
                .where("similarity > 0").collect()}
         assert got.keys() == want.keys()
         assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+        assert all(got[(a, b)] == got[(b, a)] for a, b in got)
 
 
 def test_similar_items_fill_and_tie_order(spark):
