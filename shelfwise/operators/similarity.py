@@ -134,7 +134,8 @@ def similar_items(reviews: DataFrame, k: int = 10, min_reviews: int = 4,
     whose lists are computed; with ``request`` set they are a handful of
     requested books and only their readers' neighbourhoods are computed.
     """
-    supported = supported_items(reviews, min_reviews)
+    # One row per book, read three times below: materialise it once.
+    supported = checkpoint(supported_items(reviews, min_reviews))
     cells = rating_matrix(reviews.join(supported, "asin", "left_semi"))
     if request and items is not None:
         pairs = cosine_pairs_for_request(cells, items)
@@ -171,9 +172,9 @@ def recommend_from_picks(reviews: DataFrame, picks: DataFrame, n: int = 10,
     best pick's list only by other picks or by books that also outrank it in
     the member's list, so the cut is exact.
     """
-    supported = supported_items(reviews, min_reviews)
-    member_picks = (picks.where(F.col("asin").isNotNull()).select(member, "asin").distinct()
-                    .join(supported, "asin", "left_semi"))
+    supported = checkpoint(supported_items(reviews, min_reviews))
+    member_picks = checkpoint(picks.where(F.col("asin").isNotNull()).select(member, "asin").distinct()
+                              .join(supported, "asin", "left_semi"))
     max_picks = member_picks.groupBy(member).count().agg(F.max("count")).collect()[0][0] or 0
     if max_picks == 0:
         return (member_picks.select(member, F.lit(0).alias("rank"), "asin", F.lit(0.0).alias("score"))
@@ -217,7 +218,7 @@ def approx_similar_items(reviews: DataFrame, k: int = 10, min_reviews: int = 4,
     """
     supported = supported_items(reviews, min_reviews)
     cells = rating_matrix(reviews.join(supported, "asin", "left_semi"))
-    ncells = normalized_cells(cells)
+    ncells = checkpoint(normalized_cells(cells))
     raters = ncells.groupBy("asin").agg(F.count(F.lit(1)).alias("_m"))
     keep = F.least(F.lit(1.0), F.lit(sample_scale) / F.sqrt(F.col("_m")))
     sampled = (ncells.join(raters, "asin").withColumn("_q", keep)
