@@ -49,3 +49,18 @@ def test_approximate_lists_recall_and_exact_values(spark, sf001, scale):
             assert abs(pairs[(a, b)] - s) < 1e-6
     recalls = [len(set(got.get(a, {})) & set(w)) / len(w) for a, w in want.items()]
     assert sum(recalls) / len(recalls) >= 0.9
+
+
+def test_unknown_or_unsupported_book_gives_no_rows(spark, odd):
+    from shelfwise.operators.aggregates import item_review_counts
+    from shelfwise.sources.tables import reviews_once
+    counts = item_review_counts(reviews_once(spark, odd, ["asin"]))
+    thin = counts.where("n_reviews < 4").orderBy("asin").first()
+    assert similar_books.similar_books_for_book(spark, odd, asin="B1NOTABOOK").count() == 0
+    if thin is not None:
+        assert similar_books.similar_books_for_book(spark, odd, asin=thin["asin"]).count() == 0
+
+
+def test_reader_without_factors_gets_no_top_books(spark, odd):
+    from shelfwise.plans import serving
+    assert serving.serve_top_books(spark, odd, reader="ANOTAREADER00").count() == 0
