@@ -122,6 +122,15 @@ def mark_complete(spark: SparkSession, root: str, version: str, attempt: str) ->
     marker.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/{version}/_COMPLETE")
 
 
+def completed_attempt(spark: SparkSession, root: str, version: str) -> str | None:
+    """The attempt folder that completed ``version``, or None if none has."""
+    try:
+        rows = spark.read.schema(MARKER_SCHEMA).json(f"{root.rstrip('/')}/{version}/_COMPLETE").collect()
+    except AnalysisException:
+        return None
+    return rows[0]["attempt"] if rows else None
+
+
 def complete_versions(spark: SparkSession, root: str) -> DataFrame:
     """(version, attempt, completed_at) for every version with a marker."""
     try:

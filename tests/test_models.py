@@ -119,5 +119,7 @@ def test_versions_are_served_only_when_complete(spark):
     spark.range(3).write.parquet(f"{a2}/training_data")  # stopped before its marker
     latest = artifacts.latest_complete(spark, root)
     assert latest["version"] == "2022-04-01" and latest["attempt"] == a1
+    assert artifacts.completed_attempt(spark, root, "2022-04-01") == a1
+    assert artifacts.completed_attempt(spark, root, "2022-04-02") is None
     with pytest.raises(Exception):
         artifacts.mark_complete(spark, root, "2022-04-01", a2)
