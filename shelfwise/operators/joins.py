@@ -1,0 +1,25 @@
+"""Joins against a side that is usually small, broadcast only when proven so."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwise.session import checkpoint
+
+#: Largest row count broadcast to every executor by ``join_small``.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only below ``max_rows``.
+
+    ``small`` is materialised once and counted; under the bound it is
+    broadcast (no shuffle of ``big``), above it the join is left to the
+    planner (a shuffle join, with AQE's skew handling).
+    """
+    fixed = checkpoint(small)
+    if fixed.count() <= max_rows:
+        return big.join(F.broadcast(fixed), on, how)
+    return big.join(fixed, on, how)

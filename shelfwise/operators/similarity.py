@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import seeded_uniform
 from shelfwise.operators.aggregates import rating_matrix, supported_items
+from shelfwise.operators.joins import join_small
 from shelfwise.session import checkpoint
 
 #: Rated books per reader above which the reader's products are split.
@@ -49,7 +50,7 @@ def _salted(ncells: DataFrame, item: str, user: str, chunk: int) -> tuple[DataFr
     degree = ncells.groupBy(user).agg(F.count(F.lit(1)).alias("_deg"))
     hot = (degree.where(F.col("_deg") > chunk)
            .select(user, F.ceil(F.col("_deg") / F.lit(chunk)).cast("int").alias("_salts")))
-    tagged = checkpoint(ncells.join(hot, user, "left")
+    tagged = checkpoint(join_small(ncells, hot, user, "left")
                         .withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1))))
     left = tagged.withColumn("_salt", F.pmod(F.xxhash64(F.col(item)), F.col("_salts")).cast("int"))
     right = tagged.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
