@@ -43,15 +43,17 @@ def normalized_cells(cells: DataFrame, item: str = "asin", user: str = "reviewer
 def _salted(ncells: DataFrame, item: str, user: str, chunk: int) -> tuple[DataFrame, DataFrame]:
     """Both sides of the self-join, hot readers spread over salt values.
 
-    The tagged cells are checkpointed: both sides and the degree count read
-    them, and a checkpoint computes the scan, de-duplication and cell
-    averages once and cuts the lineage before the expensive join.
+    The normalised cells are checkpointed: the reader degrees and both join
+    sides read them, so the scan, de-duplication, cell averages and norms run
+    once and the lineage is cut before the expensive join.  The hot-reader
+    table is joined by broadcast only under a counted row bound.
     """
-    degree = ncells.groupBy(user).agg(F.count(F.lit(1)).alias("_deg"))
+    cells = checkpoint(ncells)
+    degree = cells.groupBy(user).agg(F.count(F.lit(1)).alias("_deg"))
     hot = (degree.where(F.col("_deg") > chunk)
            .select(user, F.ceil(F.col("_deg") / F.lit(chunk)).cast("int").alias("_salts")))
-    tagged = checkpoint(join_small(ncells, hot, user, "left")
-                        .withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1))))
+    tagged = (join_small(cells, hot, user, "left")
+              .withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1))))
     left = tagged.withColumn("_salt", F.pmod(F.xxhash64(F.col(item)), F.col("_salts")).cast("int"))
     right = tagged.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return left, right
