@@ -168,25 +168,29 @@ def recommend_from_picks(reviews: DataFrame, picks: DataFrame, n: int = 10,
                          hot_reader_chunk: int = HOT_READER_CHUNK) -> DataFrame:
     """Books most similar to a member's picks, the picks themselves excluded.
 
-    ``reviews`` define the similarity.  A candidate's score is its
-    highest similarity to any pick.  Only the top ``n + p`` neighbours of
-    each picked book are needed, ``p`` being the largest number of distinct
-    picks of one member: a book in a member's top ``n`` is outranked in its
-    best pick's list only by other picks or by books that also outrank it in
-    the member's list, so the cut is exact.
+    ``reviews`` define the similarity.  A candidate's score is its highest
+    similarity to any pick.  A member with ``p`` distinct picks needs only
+    the top ``n + p`` neighbours of each pick: a book in the member's top
+    ``n`` is outranked in its best pick's list only by other picks or by
+    books that also outrank it in the member's list, so the cut is exact.
+    Each book's list is cut at ``n`` plus the most picks of any member who
+    picked it, and each member joins only ``n + p`` entries per pick, so one
+    member with very many picks does not lengthen anyone else's candidates.
     """
     supported = checkpoint(supported_items(reviews, min_reviews))
-    member_picks = checkpoint(picks.where(F.col("asin").isNotNull()).select(member, "asin").distinct()
-                              .join(supported, "asin", "left_semi"))
-    max_picks = member_picks.groupBy(member).count().agg(F.max("count")).collect()[0][0] or 0
-    if max_picks == 0:
-        return (member_picks.select(member, F.lit(0).alias("rank"), "asin", F.lit(0.0).alias("score"))
-                .where(F.lit(False)))
-    picked_books = member_picks.select("asin").distinct()
+    distinct_picks = (picks.where(F.col("asin").isNotNull()).select(member, "asin").distinct()
+                      .join(supported, "asin", "left_semi"))
+    counts = distinct_picks.groupBy(member).agg(F.count(F.lit(1)).alias("_p"))
+    member_picks = checkpoint(distinct_picks.join(counts, member))
+    depth = member_picks.groupBy("asin").agg((F.max("_p") + F.lit(n)).alias("_depth"))
     cells = rating_matrix(reviews.join(supported, "asin", "left_semi"))
-    pairs = (cosine_pairs(cells, picked_books, hot_reader_chunk=hot_reader_chunk)
+    pairs = (cosine_pairs(cells, depth.select("asin"), hot_reader_chunk=hot_reader_chunk)
              .where(F.col("similarity") > 0))
-    neighbours = top_k_per_group(pairs, "asin", n + int(max_picks)).drop("rank")
+    w = Window.partitionBy("asin").orderBy(*rank_order())
+    neighbours = (pairs.join(depth, "asin")
+                  .withColumn("_rank", F.row_number().over(w))
+                  .where(F.col("_rank") <= F.col("_depth"))
+                  .drop("_depth"))
     return rank_from_picks(neighbours, member_picks, n, member)
 
 
@@ -196,9 +200,13 @@ def rank_from_picks(pairs: DataFrame, member_picks: DataFrame, n: int = 10,
 
     ``member_picks`` holds distinct (member, asin) picks.  A candidate's
     score is its best similarity to any pick; picked books are excluded.
+    When ``pairs`` carry a per-book ``_rank`` and picks a per-member pick
+    count ``_p``, each pick contributes only its first ``n + _p`` entries.
     """
-    scored = (member_picks.join(pairs, "asin")
-              .select(member, F.col("neighbor_asin").alias("asin"), "similarity")
+    joined = member_picks.join(pairs, "asin")
+    if "_rank" in pairs.columns and "_p" in member_picks.columns:
+        joined = joined.where(F.col("_rank") <= F.col("_p") + F.lit(n))
+    scored = (joined.select(member, F.col("neighbor_asin").alias("asin"), "similarity")
               .join(member_picks.select(member, "asin"), [member, "asin"], "left_anti")
               .groupBy(member, "asin").agg(F.max("similarity").alias("score")))
     ranked = top_k_per_group(scored, member, n, score="score", key="asin")

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators import metrics, recommend, similarity, splits
+from shelfwise.operators import aggregates, metrics, recommend, similarity, splits
 from shelfwise.operators.ordering import with_global_position
 
 
@@ -147,3 +147,24 @@ def test_encode_ids_skips_or_fails_on_unknown_keys(spark):
         indexing.encode_ids(reviews, readers, books, invalid="error").collect()
     ok = indexing.encode_ids(known, readers, books, invalid="error").collect()
     assert sorted((r["review_id"], r["reviewer_idx"], r["asin_idx"]) for r in ok) == [(1, 0, 0), (2, 1, 0)]
+
+
+def test_pick_recommendations_equal_uncut_lists_with_a_heavy_member(spark):
+    rng = np.random.default_rng(12)
+    reviews = spark.createDataFrame(
+        [(f"u{u}", f"b{b:02d}", float(rng.integers(1, 6)))
+         for u in range(30) for b in range(20) if rng.random() < 0.35],
+        "reviewer_id string, asin string, overall double")
+    picks = [("heavy", f"b{b:02d}") for b in range(15)]
+    picks += [(f"m{m}", f"b{int(b):02d}") for m in range(12) for b in rng.choice(20, 2, replace=False)]
+    picks += [("m0", None), ("m1", "B1UNKNOWN")]
+    picks_df = spark.createDataFrame(picks, "member_id string, asin string")
+    got = sorted(tuple(r) for r in similarity.recommend_from_picks(reviews, picks_df, n=3).collect())
+
+    supported = aggregates.supported_items(reviews)
+    cells = aggregates.rating_matrix(reviews.join(supported, "asin", "left_semi"))
+    every_pair = similarity.cosine_pairs(cells).where("similarity > 0")
+    member_picks = (picks_df.where("asin IS NOT NULL").distinct().join(supported, "asin", "left_semi"))
+    want = sorted(tuple(r) for r in similarity.rank_from_picks(every_pair, member_picks, 3).collect())
+    assert [w[:3] for w in want] == [g[:3] for g in got]
+    assert all(abs(a[3] - b[3]) < 1e-12 for a, b in zip(want, got))
