@@ -36,8 +36,9 @@ WORDS, BYTES = "words", "bytes"
 HELD_RUNS = 1_000_000
 #: What a row says: a repeated span, a run to compare, a run to take apart, a sign that a gram branches.
 REPEAT, RUN, BRANCH, SIGN = 0, 1, 2, 3
-_RUNS = "key long, run long, id long, first long, last long, kind int"
-_WINDOWS = "key long, check long, id long, first long, last long, repeat boolean"
+#: ``size`` counts units of a repeated span, else window starts after the first.
+_RUNS = "key long, run long, id long, first long, size int, kind int"
+_WINDOWS = "key long, check int, id long, first long, size int, repeat boolean"
 _POSITION_BITS = np.uint64(24)
 
 
@@ -129,7 +130,7 @@ def _compare_runs(held: list[tuple[np.ndarray, ...]], window: int) -> pa.RecordB
         np.concatenate([r_ids, np.where(many, _signed(run), _signed(gram)), _signed(gram[signs])]),
         np.concatenate([_signed(np.zeros(len(r_ids))), _signed(run), _signed(run[signs])]),
         np.concatenate([r_ids, ids, zero]), np.concatenate([r_first, first, zero]),
-        np.concatenate([r_stop, last, zero]),
+        np.concatenate([r_stop - r_first, last - first, zero]).astype(np.int32),
         np.concatenate([np.full(len(r_ids), REPEAT), np.where(many, BRANCH, RUN), np.full(len(signs), SIGN)]).astype(np.int32))
 
 
@@ -156,9 +157,10 @@ def _compare_windows(held: list[tuple[np.ndarray, ...]], window: int) -> pa.Reco
     r_ids, r_first, r_stop = _merge(ids[order][later], first[order][later], first[order][later] + window)
     kept = order[new]
     return _batch(
-        _WINDOWS, np.concatenate([r_ids, _signed(key[kept])]), np.concatenate([r_ids, _signed(check[kept])]),
+        _WINDOWS, np.concatenate([r_ids, _signed(key[kept])]),
+        np.concatenate([np.zeros(len(r_ids), np.int32), check[kept]]),
         np.concatenate([r_ids, ids[kept]]), np.concatenate([r_first, first[kept]]),
-        np.concatenate([r_stop, first[kept] + window]),
+        np.append(r_stop - r_first, np.full(len(kept), window)).astype(np.int32),
         np.append(np.ones(len(r_ids), bool), np.zeros(len(kept), bool)))
 
 
@@ -184,7 +186,7 @@ def _take_apart(unit: str, window: int) -> Callable:
                 begin = at[owner] + start
                 half = window // 2
                 held.append((ids[row + owner], start, hashes.of(begin, begin + window),
-                             hashes.of(begin, begin + half)))
+                             (hashes.of(begin, begin + half) >> np.uint64(32)).astype(np.uint32).view(np.int32)))
                 count += len(start)
                 if count >= HELD_RUNS:
                     yield _compare_windows(held, window)
@@ -216,8 +218,8 @@ def repeated_spans(documents: DataFrame, id_col: str, text_col: str, unit: str,
         .withColumn("repeat", (F.col("kind") == REPEAT) | (F.col("place") > 1))
         .where(F.col("repeat") | (F.col("kind") == BRANCH) | (F.col("low") != F.col("high")))
         .select("id", "first",
-                F.when(F.col("repeat") & (F.col("kind") != REPEAT), F.col("last") + window)
-                .otherwise(F.col("last")).alias("last"), "repeat"))
+                (F.col("first") + F.col("size")
+                 + F.when(F.col("repeat") & (F.col("kind") != REPEAT), window).otherwise(0)).alias("last"), "repeat"))
     judged = materialise(judged, "repeated-runs")
 
     span = F.struct("first", "last")
@@ -225,7 +227,7 @@ def repeated_spans(documents: DataFrame, id_col: str, text_col: str, unit: str,
     windows = (texts.join(branching, "id").select("id", "text", "runs")
                .mapInArrow(_take_apart(unit, window), _WINDOWS).repartition("key", "check"))
     place = F.rank().over(Window.partitionBy("key", "check", "repeat").orderBy("id", "first"))
-    apart = windows.withColumn("place", place).where("repeat or place > 1").select("id", "first", "last")
+    apart = windows.withColumn("place", place).where("repeat or place > 1").select("id", "first", (F.col("first") + F.col("size")).alias("last"))
     spans = (judged.where("repeat").select("id", "first", "last").unionByName(apart)
              .groupBy("id").agg(F.collect_list(span).alias("spans")))
     return texts.join(spans, "id", "left").select("id", "text", "spans")
