@@ -19,6 +19,9 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Every ASCII byte but letters, for words without punctuation and digits.
+NOT_LETTER = np.arange(256) < 128
+NOT_LETTER[65:91] = NOT_LETTER[97:123] = False
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -95,18 +98,19 @@ def text_chunks(batch: pa.RecordBatch, column: str, size: int = 1 << 20
         row = stop
 
 
-def words(content: np.ndarray, offsets: np.ndarray, lower: bool = False
+def words(content: np.ndarray, offsets: np.ndarray, lower: bool = False, gaps: np.ndarray = _SPACE
           ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, their row offsets, and the words' byte starts and stops.
 
-    A word is a longest run of bytes other than space and 0x09-0x0D within a row.
+    A word is a longest run of bytes outside ``gaps`` within a row, by default
+    bytes other than space and 0x09-0x0D.
     """
     if not len(content):
         none = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none
     inside = np.empty(len(content) + 2, bool)
     inside[0] = inside[-1] = False
-    np.logical_not(_SPACE[content], out=inside[1:-1])
+    np.logical_not(gaps[content], out=inside[1:-1])
     first = inside[1:-1] & ~inside[:-2]
     last = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]
