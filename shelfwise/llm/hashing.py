@@ -98,6 +98,11 @@ def text_chunks(batch: pa.RecordBatch, column: str, size: int = 1 << 20
         row = stop
 
 
+def lowered(content: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z in lower case."""
+    return _LOWER[content]
+
+
 def words(content: np.ndarray, offsets: np.ndarray, lower: bool = False, gaps: np.ndarray = _SPACE
           ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, their row offsets, and the words' byte starts and stops.
@@ -118,5 +123,5 @@ def words(content: np.ndarray, offsets: np.ndarray, lower: bool = False, gaps: n
     first[edges] = inside[1:-1][edges]
     last[edges - 1] = inside[1:-1][edges - 1]
     start, stop = np.flatnonzero(first), np.flatnonzero(last) + 1
-    units = BYTE_UNITS[_LOWER[content] if lower else content]
+    units = BYTE_UNITS[lowered(content) if lower else content]
     return RangeHash(units).of(start, stop), np.searchsorted(start, offsets), start, stop

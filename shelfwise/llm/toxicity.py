@@ -1,11 +1,13 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 Labels exist per document.  They are turned into token labels first: words are
-chosen one by one that explain most toxic documents not yet explained and that
-clean documents hardly use; in toxic documents those words are labelled toxic.
-The field has one weight per word and a transition between the states *clean*
-and *toxic*, fitted by its exact likelihood.  Forward-backward marginals give
-each word's probability of being toxic; their sum is the document's evidence,
+chosen one by one, whole or by their first letters, that explain most toxic
+documents not yet explained and that clean documents hardly use; in toxic
+documents those words are labelled toxic.  The field has a weight for each word
+and word beginning and a transition between the states *clean* and *toxic*,
+fitted by its exact likelihood.  Forward-backward marginals give
+each word's probability of being toxic; the sum of their squares, which leaves
+out the faint doubt on ordinary words, is the document's evidence and is
 calibrated on the labelled documents.
 """
 
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.hashing import NOT_LETTER, text_chunks, words
+from shelfwise.llm.hashing import BYTE_UNITS, NOT_LETTER, RangeHash, lowered, text_chunks, words
 from shelfwise.llm.sampling import bounded_sample, held_out
 
 SCORED = "id long, score double, spans array<struct<start: long, stop: long>>"
@@ -27,23 +29,36 @@ SCORED = "id long, score double, spans array<struct<start: long, stop: long>>"
 
 @dataclass
 class TokenField:
-    """``words`` (sorted hashes) with their ``weights``; other words weigh ``other``. ``steps[a, b]`` scores b after a."""
+    """``forms`` (sorted hashes of words and beginnings) with their ``weights``, and the ``base`` of every word.
 
-    words: np.ndarray
+    ``steps[a, b]`` scores state b after state a.
+    """
+
+    forms: np.ndarray
     weights: np.ndarray
-    other: float
+    base: float
     steps: np.ndarray
     slope: float = 1.0
     shift: float = 0.0
 
-    def emissions(self, tokens: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.words, tokens), max(len(self.words) - 1, 0))
-        return np.where(self.words[at] == tokens, self.weights[at], self.other) if len(self.words) else np.full(len(tokens), self.other)
+    def emissions(self, forms: np.ndarray) -> np.ndarray:
+        total = np.full(forms.shape[1], self.base)
+        for column in forms if len(self.forms) else ():
+            at = np.minimum(np.searchsorted(self.forms, column), len(self.forms) - 1)
+            total += np.where(self.forms[at] == column, self.weights[at], 0)
+        return total
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.slope * np.log(evidence + 1e-3) + self.shift)))
 
 
+def word_forms(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes of each word and of its first four and five bytes, with the words' row offsets, starts and stops."""
+    _, at, start, stop = words(content, offsets, gaps=NOT_LETTER)
+    hashes = RangeHash(BYTE_UNITS[lowered(content)])
+    return np.stack([hashes.of(start, stop), *(hashes.of(start, np.minimum(stop, start + n)) for n in (4, 5))]), at, start, stop
+
+
 def marginals(emissions: np.ndarray, offsets: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """P(toxic) of each token, and the expected count of each transition.
 
@@ -76,73 +91,78 @@ def marginals(emissions: np.ndarray, offsets: np.ndarray, steps: np.ndarray) ->
     return toxic, (pair / pair.sum(0)).sum(1).reshape(2, 2)
 
 
-def telling_words(tokens: np.ndarray, owner: np.ndarray, toxic: np.ndarray, least_share: float = 0.01) -> np.ndarray:
-    """Words that explain toxic documents and are rare in clean ones, greedily chosen."""
-    seen = np.unique(np.stack([owner.astype(np.uint64), tokens]), axis=1)
-    owner, tokens = seen[0].astype(np.int64), seen[1]
-    vocabulary, word = np.unique(tokens, return_inverse=True)
-    clean = np.bincount(word[~toxic[owner]], minlength=len(vocabulary)) / max(1, (~toxic).sum())
-    open_documents, chosen = toxic.copy(), []
-    for _ in range(1000):
-        gain = np.bincount(word[open_documents[owner]], minlength=len(vocabulary)) / max(1, toxic.sum())
-        gain = np.where(gain > 20 * clean, gain, 0)
-        if not len(gain) or gain.max() < least_share:
+def telling_forms(forms: np.ndarray, owner: np.ndarray, toxic: np.ndarray, least_share: float = 0.01) -> np.ndarray:
+    """Forms that explain toxic documents and are rare in clean ones, greedily chosen."""
+    vocabulary, form = np.unique(forms, return_inverse=True)
+    seen = np.unique(np.tile(owner, len(forms)) * len(vocabulary) + form.reshape(-1))
+    owner, form = np.divmod(seen, len(vocabulary)) if len(seen) else (seen, seen)
+    clean = np.bincount(form[~toxic[owner]], minlength=len(vocabulary)) / max(1, (~toxic).sum())
+    unexplained, chosen = toxic.copy(), []
+    while len(vocabulary):
+        gain = np.bincount(form[unexplained[owner]], minlength=len(vocabulary)) / max(1, toxic.sum())
+        gain[gain <= 20 * clean] = 0
+        if gain.max() < least_share:
             break
         best = int(np.argmax(gain))
         chosen.append(best)
-        open_documents[owner[word == best]] = False
+        unexplained[owner[form == best]] = False
     return vocabulary[chosen]
 
 
 def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 60, segment: int = 64) -> TokenField:
-    """Fit the field and its calibration to labelled documents."""
-    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], names=["text"])
-    parts, sizes = [], []
-    for _, content, offsets in text_chunks(batch, "text"):
-        found, at, _, _ = words(content, offsets, lower=True, gaps=NOT_LETTER)
-        parts.append(found)
-        sizes.append(np.diff(at))
-    tokens = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
-    size = np.concatenate(sizes) if sizes else np.zeros(0, np.int64)
-    owner = np.repeat(np.arange(len(size)), size)
-    offsets = np.append(0, np.cumsum(size))
-    label = (np.isin(tokens, telling_words(tokens, owner, toxic)) & toxic[owner]).astype(float)
-    # Training sequences are at most `segment` words.
-    inside = np.arange(len(tokens)) - offsets[owner]
-    cuts = np.append(np.flatnonzero(inside % segment == 0), len(tokens))
-    vocabulary, word, uses = np.unique(tokens, return_inverse=True, return_counts=True)
-    kept = uses >= 3
-    slot = np.where(kept, np.cumsum(kept), 0)[word]
-    weights, steps = np.zeros(int(kept.sum()) + 1), np.zeros((2, 2))
-    weights[:] = -4.0
-    first = np.ones(len(tokens), bool)
-    first[inside % segment != 0] = False
-    inner = np.flatnonzero(~first)
-    seen = np.bincount((2 * label[inner - 1] + label[inner]).astype(int), minlength=4).reshape(2, 2)
-    truth = np.bincount(slot, label, len(weights))
-    moments = [np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(steps), np.zeros_like(steps)]
-    for n in range(1, rounds + 1) if len(tokens) else ():
-        probability, expected = marginals(weights[slot], cuts, steps)
-        for values, slope, k in ((weights, truth - np.bincount(slot, probability, len(weights)) - 0.01 * (weights + 4), 0),
-                                 (steps, seen - expected - 0.01 * steps, 2)):
-            moments[k] += 0.1 * (slope - moments[k])
-            moments[k + 1] += 0.01 * (slope * slope - moments[k + 1])
-            values += 0.3 * (moments[k] / (1 - 0.9**n)) / (np.sqrt(moments[k + 1] / (1 - 0.99**n)) + 1e-8)
-    steps = steps - steps[0, 0]
-    field = TokenField(vocabulary[kept], weights[1:], float(weights[0]), steps)
-    evidence = np.log(np.bincount(owner, marginals(field.emissions(tokens), offsets, steps)[0], len(size)) + 1e-3)
-    a, b = 1.0, 0.0
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-(a * evidence + b)))
-        w = p * (1 - p) + 1e-6
-        gradient = np.array([((toxic - p) * evidence).sum() - 0.1 * a, (toxic - p).sum() - 0.01 * b])
-        hessian = np.array([[(w * evidence**2).sum() + 0.1, (w * evidence).sum()], [(w * evidence).sum(), w.sum() + 0.01]])
-        move = np.linalg.solve(hessian, gradient)
-        a, b = a + np.clip(move[0], -1, 1), b + np.clip(move[1], -3, 3)
-    field.slope, field.shift = float(a), float(b)
+    """Fit the field and its calibration to labelled documents; it is trained on stretches of ``segment`` words."""
+    parts = [(np.zeros((3, 0), np.uint64), np.zeros(1, np.int64))]
+    for _, content, offsets in text_chunks(pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["text"]), "text"):
+        parts.append(word_forms(content, offsets)[:2])
+    forms = np.concatenate([p[0] for p in parts], axis=1)
+    size = np.concatenate([np.diff(p[1]) for p in parts])
+    owner, offsets = np.repeat(np.arange(len(size)), size), np.append(0, np.cumsum(size))
+    label = (np.isin(forms, telling_forms(forms, owner, toxic)).any(axis=0) & toxic[owner]).astype(float)
+
+    opens = (np.arange(len(owner)) - offsets[owner]) % segment == 0
+    cuts, inner = np.append(np.flatnonzero(opens), len(owner)), np.flatnonzero(~opens)
+    vocabulary, form, uses = np.unique(forms, return_inverse=True, return_counts=True)
+    kept = uses >= 6
+    # Slot 0 takes rare forms and weighs nothing.
+    slots = np.where(kept, np.cumsum(kept), 0)[form].reshape(forms.shape)
+    count = int(kept.sum()) + 1
+    values = [np.zeros(count), np.array([-4.0]), np.zeros((2, 2))]
+    moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
+    transitions = np.bincount((2 * label[inner - 1] + label[inner]).astype(int), minlength=4).reshape(2, 2)
+    for n in range(1, rounds + 1) if len(owner) else ():
+        weights, base, steps = values
+        probability, expected = marginals(weights[slots].sum(axis=0) + base, cuts, steps)
+        missing = label - probability
+        slopes = [sum(np.bincount(s, missing, count) for s in slots) - 0.05 * weights,
+                  np.array([missing.sum()]), transitions - expected - 0.01 * steps]
+        slopes[0][0] = 0
+        for value, slope, (mean, square) in zip(values, slopes, moments):
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
+            value += 0.2 * (mean / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-8)
+    weights, base, steps = values
+    field = TokenField(vocabulary[kept], weights[1:], float(base[0]), steps)
+    sure = marginals(field.emissions(forms), offsets, steps)[0] ** 2
+    field.slope, field.shift = calibrate(np.log(np.bincount(owner, sure, len(size)) + 1e-3), toxic)
     return field
 
 
+def calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and shift of a logistic curve, by Newton's method with halved steps and a weak pull to zero."""
+    inputs, at = np.stack([evidence, np.ones(len(evidence))]), np.zeros(2)
+
+    def loss(x: np.ndarray) -> float:
+        return float(np.logaddexp(0, np.where(toxic, -1, 1) * (x @ inputs)).sum() + 0.05 * x @ x)
+
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-(at @ inputs)))
+        move = np.linalg.solve((inputs * (p * (1 - p))) @ inputs.T + 0.1 * np.eye(2), inputs @ (toxic - p) - 0.1 * at)
+        while np.abs(move).max() > 1e-6 and loss(at + move) > loss(at):
+            move = move / 2
+        at = at + move
+    return float(at[0]), float(at[1])
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", folds: int = 4,
                  max_rows: int = 2000) -> TokenField:
     """Fit on at most ``max_rows`` toxic and ``max_rows`` clean labelled documents outside the held-out fold."""
@@ -163,9 +183,9 @@ def score_toxicity(documents: DataFrame, field: TokenField, id_col: str = "doc_i
         for batch in batches:
             scores, spans = [], []
             for _, content, offsets in text_chunks(batch, "text", 8 << 20):
-                tokens, at, start, stop = words(content, offsets, lower=True, gaps=NOT_LETTER)
-                toxic = marginals(field.emissions(tokens), at, field.steps)[0]
-                total = np.append(0.0, np.cumsum(toxic))
+                forms, at, start, stop = word_forms(content, offsets)
+                toxic = marginals(field.emissions(forms), at, field.steps)[0]
+                total = np.append(0.0, np.cumsum(toxic**2))
                 scores.append(field.score(np.maximum(total[at[1:]] - total[at[:-1]], 0)))
                 found: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
                 hits = np.flatnonzero(toxic >= least)
