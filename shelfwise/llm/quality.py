@@ -85,6 +85,9 @@ def vote(measured: DataFrame) -> DataFrame:
 #: For each vote, how often a good and a bad document get it before anything is learned.
 START = {1: (0.80, 0.70), -1: (0.003, 0.50)}
 
+#: Rules are written so that they blame at most this share of good documents.
+MOST_BLAMED = 0.005
+
 
 def _posterior(prior: float, chances: list[dict[int, tuple[float, float]]]) -> Column:
     """P(good | votes) from log odds; an abstaining rule says nothing."""
@@ -113,7 +116,8 @@ def learn_accuracies(votes: DataFrame, rounds: int = 12) -> tuple[float, list[di
         n_good, n_bad, *rest = (x or 0.0 for x in patterns.agg(*(s.alias(f"s{i}") for i, s in enumerate(sums))).first())
         prior = (n_good + 8.5) / (n_good + n_bad + 10)
         found = iter(rest)
-        chances = [{said: ((next(found) + 10 * start[0]) / (n_good + 10), (next(found) + 10 * start[1]) / (n_bad + 10))
+        chances = [{said: (min((next(found) + 10 * start[0]) / (n_good + 10), MOST_BLAMED if said < 0 else 1.0),
+                           (next(found) + 10 * start[1]) / (n_bad + 10))
                     for said, start in START.items()} for _ in RULES]
     return prior, chances
 
