@@ -7,7 +7,7 @@ each training event is predicted from the counts without itself.
 
 Counts cover the whole corpus and live in no single place.  Documents are read in
 blocks; a block asks for the totals of its distinct words and word pairs with one
-packed array per key range, each range adds up what all blocks counted, and the
+packed array of differences per key range, each range adds up what all blocks counted, and the
 answers return in the order asked.
 """
 
@@ -35,6 +35,16 @@ _SCORED = ("id long, training boolean, n_tokens long, n_known long, known_score
            "vocabulary long, ratios array<long>")
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Integers as planes of equal-order bytes, which compress well when the high ones are zero."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
 def _events(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word keys (odd), pair keys (even) and document offsets; every document ends with the end token."""
     parts, sizes = [], []
@@ -60,14 +70,14 @@ def _ask(ranges: int):
         cuts = [0, *cuts.tolist(), len(keys)]
         return pa.table({
             "bucket": pa.array(range(ranges), pa.int64()), "block": pa.array([table["block"][0].as_py()] * ranges, pa.int64()),
-            "keys": pa.array([keys[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()),
-            "counts": pa.array([counts[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary())})
+            "keys": pa.array([_packed(np.diff(keys[i:j], prepend=np.uint64(0))) for i, j in zip(cuts, cuts[1:])], pa.binary()),
+            "counts": pa.array([_packed(counts[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary())})
     return apply
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    asked = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
-    counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]])
+    asked = [np.cumsum(_unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in table["keys"]]
+    counts = np.concatenate([_unpacked(x.as_py(), np.uint32) for x in table["counts"]])
     keys, place = np.unique(np.concatenate(asked), return_inverse=True)
     sums = np.bincount(place, counts, len(keys))
     totals = sums.astype(np.uint64)[place]
@@ -75,7 +85,7 @@ def _answer(table: pa.Table) -> pa.Table:
     known = int(((keys & np.uint64(1) == 1) & (sums > 0)).sum())
     return pa.table({
         "block": table["block"], "bucket": table["bucket"],
-        "totals": pa.array([totals[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()),
+        "totals": pa.array([_packed(totals[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary()),
         # Told once for each range.
         "vocabulary": pa.array([known] + [0] * (len(asked) - 1), pa.int64())})
 
@@ -87,7 +97,7 @@ def _score(train_tokens: int, vocabulary: int):
         tokens, pairs, offsets = _events(table)
         order = np.argsort(answers["bucket"].to_numpy())
         blobs = answers["totals"].to_pylist()
-        totals = np.frombuffer(b"".join(blobs[i] for i in order), np.uint64).astype(np.int64)
+        totals = np.concatenate([_unpacked(blobs[i], np.uint64) for i in order]).astype(np.int64)
         place = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)[1]
         word, pair = totals[place[:len(tokens)]], totals[place[len(tokens):]]
         first = offsets[:-1]
