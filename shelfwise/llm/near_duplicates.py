@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.hashing import RangeHash, mix, text_chunks, words
-from shelfwise.llm.storage import materialise
+from shelfwise.llm.storage import materialise, sized_ids
 
 BANDS, ROWS, BASE = 25, 4, 1.001
 PIVOTS = 3
@@ -158,8 +158,8 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     promising = materialise(pairs.join(sides[0], "a").join(sides[1], "b").where(close).select(
         "a", "b", "sketch_a", "sketch_b", "size_a", "size_b").mapInArrow(_promising(least), "a long, b long"), "candidates")
 
-    wanted = promising.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialise(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(shingle), "id long, shingles binary")
+    wanted = materialise(promising.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
+    sets = materialise(texts.join(sized_ids(wanted), "id", "left_semi").mapInArrow(_sets(shingle), "id long, shingles binary")
                        .dropDuplicates(["id"]), "shingles")
     compared = (promising.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwise.session import new_run_dir
 
@@ -17,3 +18,11 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sized_ids(ids: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """A materialised table of ids, marked for broadcast only if it holds at most ``max_rows``.
+
+    Above that bound Spark joins it by a shuffle.
+    """
+    return F.broadcast(ids) if ids.count() <= max_rows else ids
