@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import decontamination, near_duplicates, packing, private_data, toxicity
-from shelfwise.llm.storage import materialise
+from shelfwise.llm.storage import materialise, sized_ids
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -25,15 +25,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    others = groups.where("id != component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    others = materialise(groups.where("id != component").select(F.col("id").alias("doc_id")).distinct(), "duplicates")
+    return docs.join(sized_ids(others), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that contain no benchmark item."""
     found = decontamination.find_benchmark_items(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
     leaks = materialise(found.select(F.col("id").alias("doc_id")).distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sized_ids(leaks), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
