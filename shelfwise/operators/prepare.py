@@ -23,14 +23,6 @@ def reject_reason(asin="asin", reviewer="reviewer_id", rating="overall"):
             .when(o.isNotNull() & ~is_valid_star(o), F.lit("bad_rating")))
 
 
-def split_valid(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing, rejected) reviews; rejected rows carry a ``reason`` column."""
-    tagged = reviews.withColumn("reason", reject_reason())
-    passing = tagged.where(F.col("reason").isNull()).drop("reason")
-    rejected = tagged.where(F.col("reason").isNotNull())
-    return passing, rejected
-
-
 def project_columns(df: DataFrame, columns, missing_type: str = "string") -> DataFrame:
     """Keep ``columns`` in order; a name absent from ``df`` becomes all-null."""
     present = set(df.columns)

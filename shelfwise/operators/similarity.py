@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import seeded_uniform
 from shelfwise.operators.aggregates import rating_matrix, supported_items
-from shelfwise.operators.joins import join_small
 from shelfwise.session import checkpoint
 
 #: Rated books per reader above which the reader's products are split.
@@ -45,14 +44,13 @@ def _salted(ncells: DataFrame, item: str, user: str, chunk: int) -> tuple[DataFr
 
     The normalised cells are checkpointed: the reader degrees and both join
     sides read them, so the scan, de-duplication, cell averages and norms run
-    once and the lineage is cut before the expensive join.  The hot-reader
-    table is joined by broadcast only under a counted row bound.
+    once and the lineage is cut before the expensive join.
     """
     cells = checkpoint(ncells)
     degree = cells.groupBy(user).agg(F.count(F.lit(1)).alias("_deg"))
     hot = (degree.where(F.col("_deg") > chunk)
            .select(user, F.ceil(F.col("_deg") / F.lit(chunk)).cast("int").alias("_salts")))
-    tagged = (join_small(cells, hot, user, "left")
+    tagged = (cells.join(hot, user, "left")
               .withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1))))
     left = tagged.withColumn("_salt", F.pmod(F.xxhash64(F.col(item)), F.col("_salts")).cast("int"))
     right = tagged.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))

@@ -47,19 +47,49 @@ MARKER_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("attempt", T.StringType()),
     T.StructField("completed_at", T.StringType()),
+    T.StructField("cutoff", T.StringType()),
 ])
 
 
+#: Characters that a one-line text record can't hold as they are, and their codes; the percent sign comes first.
+CODES = {"%": "%25", "\n": "%0A", "\r": "%0D", '"': "%22", "\\": "%5C"}
+EMPTY = "%00"
+
+
+def _coded(key: str):
+    out = F.col(key)
+    for plain, code in CODES.items():
+        out = F.replace(out, F.lit(plain), F.lit(code))
+    return F.when(F.col(key) == "", EMPTY).otherwise(out).alias(key)
+
+
+def _decoded(key: str):
+    out = F.col(key)
+    for plain, code in reversed(CODES.items()):
+        out = F.replace(out, F.lit(code), F.lit(plain))
+    return F.when(F.col(key) == EMPTY, "").otherwise(out).alias(key)
+
+
+def _recoded(df: DataFrame, code) -> DataFrame:
+    return df.select(*[code(f.name) if isinstance(f.dataType, T.StringType) else f.name
+                       for f in INTERACTION_SCHEMA.fields])
+
+
 def export_interactions(df: DataFrame, path: str) -> None:
-    """Write indexed reviews as headerless CSV with exactly five columns."""
-    (df.select(*[F.col(f.name).cast(f.dataType) for f in INTERACTION_SCHEMA.fields])
-     .write.mode("errorifexists").option("header", "false").csv(path))
+    """Write indexed reviews as headerless CSV with exactly five columns.
+
+    Keys come back as they were; line breaks, quotes and the like are written
+    as percent codes.
+    """
+    typed = df.select(*[F.col(f.name).cast(f.dataType) for f in INTERACTION_SCHEMA.fields])
+    (_recoded(typed, _coded).write.mode("errorifexists").option("header", "false")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def import_interactions(spark: SparkSession, path: str) -> DataFrame:
     """Read the interaction file back with its declared positional schema."""
-    return (spark.read.schema(INTERACTION_SCHEMA).option("header", "false")
-            .option("mode", "FAILFAST").csv(path))
+    return _recoded(spark.read.schema(INTERACTION_SCHEMA).option("header", "false")
+                    .option("mode", "FAILFAST").csv(path), _decoded)
 
 
 def save_id_indexes(book_index: DataFrame, reader_index: DataFrame, path: str) -> None:
@@ -115,31 +145,37 @@ def new_attempt(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/{version}/attempt-{uuid.uuid4().hex[:12]}"
 
 
-def mark_complete(spark: SparkSession, root: str, version: str, attempt: str) -> None:
-    """Write the completion marker of ``version``; fails if one exists."""
+def mark_complete(spark: SparkSession, root: str, version: str, attempt: str, cutoff: str | None = None) -> None:
+    """Write the attempt's completion marker; the first complete attempt is the version.
+
+    ``cutoff`` says how recent the version's data are and defaults to its name.
+    A stop while the marker is written leaves an attempt that never counts.
+    """
     now = datetime.now(timezone.utc).isoformat()
-    marker = spark.createDataFrame([(version, attempt, now)], MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/{version}/_COMPLETE")
+    marker = spark.createDataFrame([(version, attempt, now, cutoff or version)], MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").json(f"{attempt}/_COMPLETE")
 
 
-def completed_attempt(spark: SparkSession, root: str, version: str) -> str | None:
-    """The attempt folder that completed ``version``, or None if none has."""
+def _markers(spark: SparkSession, pattern: str) -> DataFrame:
     try:
-        rows = spark.read.schema(MARKER_SCHEMA).json(f"{root.rstrip('/')}/{version}/_COMPLETE").collect()
+        return spark.read.schema(MARKER_SCHEMA).json(pattern)
     except AnalysisException:
-        return None
-    return rows[0]["attempt"] if rows else None
+        return spark.createDataFrame([], MARKER_SCHEMA)
+
+
+def completed_attempt(spark: SparkSession, root: str, version: str) -> str | None:
+    """The attempt folder that completed ``version`` first, or None if none has."""
+    first = _markers(spark, f"{root.rstrip('/')}/{version}/*/_COMPLETE").orderBy("completed_at", "attempt").first()
+    return first["attempt"] if first else None
 
 
 def complete_versions(spark: SparkSession, root: str) -> DataFrame:
-    """(version, attempt, completed_at) for every version with a marker."""
-    try:
-        return spark.read.schema(MARKER_SCHEMA).json(f"{root.rstrip('/')}/*/_COMPLETE")
-    except AnalysisException:
-        return spark.createDataFrame([], MARKER_SCHEMA)
+    """(version, attempt, completed_at, cutoff) for every complete version."""
+    first = F.min(F.struct("completed_at", "attempt", "cutoff"))
+    return (_markers(spark, f"{root.rstrip('/')}/*/*/_COMPLETE").groupBy("version").agg(first.alias("first"))
+            .select("version", "first.attempt", "first.completed_at", "first.cutoff"))
 
 
 def latest_complete(spark: SparkSession, root: str):
-    """The marker row of the newest complete version, or None."""
-    rows = complete_versions(spark, root).orderBy(F.col("version").desc()).limit(1).collect()
-    return rows[0] if rows else None
+    """The marker row of the complete version with the latest cut-off, or None."""
+    return complete_versions(spark, root).orderBy(F.col("cutoff").desc(), F.col("version").desc()).first()

@@ -151,8 +151,8 @@ def read_stream(spark: SparkSession, root: str, name: str,
                 folder: bool = False) -> DataFrame:
     """A streaming read of table ``name``: new files arrive as micro-batches.
 
-    By default the table is the file ``<root>/<name>.<fmt>`` among other
-    tables in ``root``; with ``folder`` it is every file arriving in
+    By default the table is ``<root>/<name>.<fmt>``, a file or a folder of
+    part files; with ``folder`` it is every file arriving in
     ``<root>/<name>/`` (how a log usually lands).  ``fmt`` is any file
     source format, e.g. ``parquet`` or ``json``.  The schema is declared.
     """
@@ -161,4 +161,5 @@ def read_stream(spark: SparkSession, root: str, name: str,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if folder:
         return reader.load(f"{root.rstrip('/')}/{name}")
-    return reader.option("pathGlobFilter", f"{name}.{fmt}").load(root.rstrip("/"))
+    # A pattern, so that a folder's part files count as well as a single file.
+    return reader.load(f"{root.rstrip('/')}/{{{name}.{fmt}}}")

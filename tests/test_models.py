@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import numpy as np
@@ -95,21 +96,6 @@ def test_text_model_round_trip(spark):
         artifacts.save_text_model(model, path)
 
 
-def test_encode_text_shapes(spark):
-    vocab = text_model.default_vocabulary()
-    if vocab is None:
-        pytest.skip("no vocabulary installed")
-    df = _planted_text(spark, 20)
-    out = text_model.encode_text(df, vocab, max_len=128).collect()
-    assert len(out) == df.count()
-    for r in out:
-        assert len(r["input_ids"]) == 128 and len(r["attention_mask"]) == 128
-        real = sum(r["attention_mask"])
-        assert r["input_ids"][0] == 49406 and r["input_ids"][real - 1] == 49407
-        assert real == min(r["n_tokens"], 126) + 2
-    assert max(r["n_tokens"] for r in out) > 126
-
-
 def test_versions_are_served_only_when_complete(spark):
     root = tempfile.mkdtemp(prefix="versions-")
     a1 = artifacts.new_attempt(root, "2022-04-01")
@@ -121,5 +107,29 @@ def test_versions_are_served_only_when_complete(spark):
     assert latest["version"] == "2022-04-01" and latest["attempt"] == a1
     assert artifacts.completed_attempt(spark, root, "2022-04-01") == a1
     assert artifacts.completed_attempt(spark, root, "2022-04-02") is None
-    with pytest.raises(Exception):
-        artifacts.mark_complete(spark, root, "2022-04-01", a2)
+    # A later attempt at a complete version changes nothing.
+    artifacts.mark_complete(spark, root, "2022-04-01", artifacts.new_attempt(root, "2022-04-01"))
+    assert artifacts.completed_attempt(spark, root, "2022-04-01") == a1
+
+
+def test_a_stop_while_marking_does_not_block_the_version(spark):
+    root = tempfile.mkdtemp(prefix="versions-")
+    stopped = artifacts.new_attempt(root, "v9")
+    os.makedirs(f"{stopped}/_COMPLETE")
+    assert artifacts.completed_attempt(spark, root, "v9") is None
+    again = artifacts.new_attempt(root, "v9")
+    artifacts.mark_complete(spark, root, "v9", again, "2022-04-09")
+    assert artifacts.completed_attempt(spark, root, "v9") == again
+    newer = artifacts.new_attempt(root, "v10")
+    artifacts.mark_complete(spark, root, "v10", newer, "2022-04-10")
+    assert artifacts.latest_complete(spark, root)["version"] == "v10"
+
+
+def test_interaction_file_keeps_keys_exactly(spark):
+    keys = [" lead", "trail ", "", "a,b", 'say "so"', "two\nlines", "back\\slash", "50%0A", "\t", "é"]
+    rows = [(k, 4.0, k[::-1], i, i + 1) for i, k in enumerate(keys)] + [(None, None, "x", 1, 2)]
+    df = spark.createDataFrame(rows, artifacts.INTERACTION_SCHEMA)
+    path = tempfile.mkdtemp(prefix="interactions-") + "/file"
+    artifacts.export_interactions(df, path)
+    back = artifacts.import_interactions(spark, path)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))

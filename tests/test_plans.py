@@ -8,7 +8,6 @@ import io
 from pyspark.sql import functions as F
 
 from shelfwise.operators import aggregates, recommend, similarity
-from shelfwise.operators.joins import join_small
 from shelfwise.plans import catalog
 from shelfwise.sources.tables import read_table, reviews_once
 
@@ -52,19 +51,3 @@ def test_single_reader_top_n_is_a_top_n(spark, sf0001):
                                    aggregates.item_catalog(reviews), reviews, n=5)
     plan = plan_of(top)
     assert "TakeOrderedAndProject" in plan
-
-
-def test_small_side_is_broadcast_only_under_its_bound(spark):
-    big = spark.range(10000).withColumn("k", F.col("id") % 100)
-    small = spark.range(100).withColumnRenamed("id", "k")
-    small_plan = plan_of(join_small(big, small, "k"))
-    assert "BroadcastHashJoin" in small_plan
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        capped = join_small(big, small, "k", max_rows=10)
-        assert "BroadcastHashJoin" not in plan_of(capped)
-        assert capped.count() == 10000
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
