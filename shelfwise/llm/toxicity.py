@@ -164,7 +164,7 @@ def calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", folds: int = 4,
-                 max_rows: int = 2000) -> TokenField:
+                 max_rows: int = 1000) -> TokenField:
     """Fit on at most ``max_rows`` toxic and ``max_rows`` clean labelled documents outside the held-out fold."""
     usable = labels.select(id_col, F.col("toxic").cast("int").alias("label")).where(~held_out(id_col, folds))
     rows = [r for value in (1, 0) for r in bounded_sample(usable.where(F.col("label") == value),
