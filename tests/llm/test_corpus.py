@@ -91,7 +91,7 @@ def test_near_duplicates_are_grouped(spark):
 def test_personal_data_by_pattern_and_disclosing_words(spark):
     # All values are made up.
     rows = [(i, f"{w} xanadu reach a.b@mail.example.com or {w}{i}") for i, w in enumerate(["north", "south", "east", "west"])]
-    rows += [(10 + i, f"please reach u{i}@mail.example.com or call +1 (555) 010-4477 now") for i in range(6)]
+    rows += [(10 + i, f"please reach u{i}@mail.example.com or call +1 (555) 010-44{i}7 now") for i in range(6)]
     rows += [(30, "10.0.0.256 10.0.0.255; 4111-1111-1111-1111"), (31, None), (32, "1 " * 30_000), (33, "a." * 20_000 + "@b.c")]
     found = {r["id"]: [(s["kind"], s["start"], s["stop"]) for s in r["spans"]] for r in private_data.find_private_data(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
