@@ -182,7 +182,7 @@ def score_toxicity(documents: DataFrame, field: TokenField, id_col: str = "doc_i
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, spans = [], []
-            for _, content, offsets in text_chunks(batch, "text", 8 << 20):
+            for _, content, offsets in text_chunks(batch, "text", 2 << 20):
                 forms, at, start, stop = word_forms(content, offsets)
                 toxic = marginals(field.emissions(forms), at, field.steps)[0]
                 total = np.append(0.0, np.cumsum(toxic**2))
@@ -212,7 +212,7 @@ def keep_clean(documents: DataFrame, field: TokenField, limit: float, text_col:
         for batch in batches:
             texts = pa.RecordBatch.from_arrays([batch.column(at).cast(pa.binary())], names=["text"])
             keep = []
-            for _, content, offsets in text_chunks(texts, "text", 8 << 20):
+            for _, content, offsets in text_chunks(texts, "text", 2 << 20):
                 forms, words_at, _, _ = word_forms(content, offsets)
                 total = np.append(0.0, np.cumsum(marginals(field.emissions(forms), words_at, field.steps)[0] ** 2))
                 keep.append(field.score(np.maximum(total[words_at[1:]] - total[words_at[:-1]], 0)) < limit)
