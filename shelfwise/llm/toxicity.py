@@ -91,50 +91,74 @@ def marginals(emissions: np.ndarray, offsets: np.ndarray, steps: np.ndarray) ->
     return toxic, (pair / pair.sum(0)).sum(1).reshape(2, 2)
 
 
-def telling_forms(forms: np.ndarray, owner: np.ndarray, toxic: np.ndarray, least_share: float = 0.01) -> np.ndarray:
-    """Forms that explain toxic documents and are rare in clean ones, greedily chosen."""
-    vocabulary, form = np.unique(forms, return_inverse=True)
-    seen = np.unique(np.tile(owner, len(forms)) * len(vocabulary) + form.reshape(-1))
-    owner, form = np.divmod(seen, len(vocabulary)) if len(seen) else (seen, seen)
-    clean = np.bincount(form[~toxic[owner]], minlength=len(vocabulary)) / max(1, (~toxic).sum())
+def coded_forms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of all word forms, the forms of each word as positions there, and each text's number of words."""
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["text"])
+    vocabulary = np.zeros(0, np.uint64)
+    for _, content, offsets in text_chunks(batch, "text"):
+        vocabulary = np.union1d(vocabulary, word_forms(content, offsets)[0])
+    codes, sizes = [np.zeros((3, 0), np.int32)], [np.zeros(0, np.int64)]
+    for _, content, offsets in text_chunks(batch, "text"):
+        forms, at = word_forms(content, offsets)[:2]
+        codes.append(np.searchsorted(vocabulary, forms).astype(np.int32))
+        sizes.append(np.diff(at))
+    return vocabulary, np.concatenate(codes, axis=1), np.concatenate(sizes)
+
+
+def telling_forms(codes: np.ndarray, count: int, owner: np.ndarray, toxic: np.ndarray, least_share: float = 0.01
+                  ) -> list[int]:
+    """Codes, of ``count``, that explain toxic documents and are rare in clean ones, greedily chosen."""
+    seen = np.unique(np.concatenate([np.unique(owner * count + code) for code in codes]))
+    owner, form = np.divmod(seen, count) if len(seen) else (seen, seen)
+    clean = np.bincount(form[~toxic[owner]], minlength=count) / max(1, (~toxic).sum())
     unexplained, chosen = toxic.copy(), []
-    while len(vocabulary):
-        gain = np.bincount(form[unexplained[owner]], minlength=len(vocabulary)) / max(1, toxic.sum())
+    while count:
+        gain = np.bincount(form[unexplained[owner]], minlength=count) / max(1, toxic.sum())
         gain[gain <= 20 * clean] = 0
         if gain.max() < least_share:
             break
         best = int(np.argmax(gain))
         chosen.append(best)
         unexplained[owner[form == best]] = False
-    return vocabulary[chosen]
+    return chosen
 
 
 def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 60, segment: int = 64) -> TokenField:
-    """Fit the field and its calibration to labelled documents; it is trained on stretches of ``segment`` words."""
-    parts = [(np.zeros((3, 0), np.uint64), np.zeros(1, np.int64))]
-    for _, content, offsets in text_chunks(pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["text"]), "text"):
-        parts.append(word_forms(content, offsets)[:2])
-    forms = np.concatenate([p[0] for p in parts], axis=1)
-    size = np.concatenate([np.diff(p[1]) for p in parts])
+    """Fit the field and its calibration to labelled documents; it is trained on stretches of ``segment`` words.
+
+    Sequences are weighed in batches, so only a few numbers are held for each word.
+    """
+    vocabulary, codes, size = coded_forms(texts)
     owner, offsets = np.repeat(np.arange(len(size)), size), np.append(0, np.cumsum(size))
-    label = (np.isin(forms, telling_forms(forms, owner, toxic)).any(axis=0) & toxic[owner]).astype(float)
+    told = np.zeros(len(vocabulary), bool)
+    told[telling_forms(codes, len(vocabulary), owner, toxic)] = True
+    label = (told[codes].any(axis=0) & toxic[owner]).astype(float)
 
     opens = (np.arange(len(owner)) - offsets[owner]) % segment == 0
     cuts, inner = np.append(np.flatnonzero(opens), len(owner)), np.flatnonzero(~opens)
-    vocabulary, form, uses = np.unique(forms, return_inverse=True, return_counts=True)
-    kept = uses >= 6
+    kept = sum(np.bincount(code, minlength=len(vocabulary)) for code in codes) >= 6
     # Slot 0 takes rare forms and weighs nothing.
-    slots = np.where(kept, np.cumsum(kept), 0)[form].reshape(forms.shape)
+    slots = np.where(kept, np.cumsum(kept), 0).astype(np.int32)[codes]
     count = int(kept.sum()) + 1
     values = [np.zeros(count), np.array([-4.0]), np.zeros((2, 2))]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     transitions = np.bincount((2 * label[inner - 1] + label[inner]).astype(int), minlength=4).reshape(2, 2)
+
+    def weigh(cuts: np.ndarray, batch: int) -> tuple[np.ndarray, np.ndarray]:
+        probability, expected = np.zeros(len(owner)), np.zeros((2, 2))
+        for first in range(0, len(cuts) - 1, batch):
+            part = cuts[first:first + batch + 1]
+            at = slice(part[0], part[-1])
+            emissions = sum((values[0][slot[at]] for slot in slots), values[1])
+            probability[at], moves = marginals(emissions, part - part[0], values[2])
+            expected += moves
+        return probability, expected
+
     for n in range(1, rounds + 1) if len(owner) else ():
-        weights, base, steps = values
-        probability, expected = marginals(weights[slots].sum(axis=0) + base, cuts, steps)
+        probability, expected = weigh(cuts, 2048)
         missing = label - probability
-        slopes = [sum(np.bincount(s, missing, count) for s in slots) - 0.05 * weights,
-                  np.array([missing.sum()]), transitions - expected - 0.01 * steps]
+        slopes = [sum(np.bincount(slot, missing, count) for slot in slots) - 0.05 * values[0],
+                  np.array([missing.sum()]), transitions - expected - 0.01 * values[2]]
         slopes[0][0] = 0
         for value, slope, (mean, square) in zip(values, slopes, moments):
             mean += 0.1 * (slope - mean)
@@ -142,8 +166,8 @@ def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 60, segment: int =
             value += 0.2 * (mean / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-8)
     weights, base, steps = values
     field = TokenField(vocabulary[kept], weights[1:], float(base[0]), steps)
-    sure = marginals(field.emissions(forms), offsets, steps)[0] ** 2
-    field.slope, field.shift = calibrate(np.log(np.bincount(owner, sure, len(size)) + 1e-3), toxic)
+    evidence = np.bincount(owner, weigh(offsets, 512)[0] ** 2, len(size))
+    field.slope, field.shift = calibrate(np.log(evidence + 1e-3), toxic)
     return field
 
 
