@@ -129,7 +129,9 @@ def read_review_json(spark: SparkSession, path: str) -> DataFrame:
 
     The dump names its fields ``asin``, ``overall``, ``reviewerID`` and
     ``reviewText``; they are read with a declared schema and renamed to the
-    column names used throughout the package.
+    column names used throughout the package.  The time is ``review_time`` or,
+    in seconds, ``unixReviewTime``.  ``broken`` is a line that could not be
+    read, else null.
     """
     schema = T.StructType([
         T.StructField("asin", T.StringType()),
@@ -138,12 +140,17 @@ def read_review_json(spark: SparkSession, path: str) -> DataFrame:
         T.StructField("reviewText", T.StringType()),
         T.StructField("summary", T.StringType()),
         T.StructField("unixReviewTime", T.LongType()),
+        T.StructField("review_time", T.TimestampType()),
+        T.StructField("verified", T.BooleanType()),
+        T.StructField("helpful_votes", T.IntegerType()),
+        T.StructField("broken", T.StringType()),
     ])
-    raw = spark.read.schema(schema).json(path)
+    raw = spark.read.schema(schema).option("columnNameOfCorruptRecord", "broken").json(path)
     return raw.selectExpr(
         "asin", "reviewerID AS reviewer_id", "overall",
         "reviewText AS review_text", "summary",
-        "timestamp_seconds(unixReviewTime) AS review_time")
+        "coalesce(review_time, timestamp_seconds(unixReviewTime)) AS review_time",
+        "verified", "helpful_votes", "broken")
 
 
 def read_stream(spark: SparkSession, root: str, name: str,

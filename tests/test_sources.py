@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from shelfwise.operators import aggregates
+from shelfwise.plans import intake
 from shelfwise.sources import artifacts
 from shelfwise.sources.tables import read_review_json
 
@@ -24,12 +25,31 @@ def test_review_json_is_read_with_declared_schema(spark):
     with open(os.path.join(folder, "part.json"), "w") as handle:
         handle.write("\n".join(json.dumps(r) for r in records))
     df = read_review_json(spark, folder)
-    assert df.columns == ["asin", "reviewer_id", "overall", "review_text", "summary", "review_time"]
+    assert df.columns == ["asin", "reviewer_id", "overall", "review_text", "summary", "review_time",
+                          "verified", "helpful_votes", "broken"]
     rows = {r["asin"]: r for r in df.collect()}
     assert rows["B000000001"]["review_text"] == "Loved it"
     assert rows["B000000002"]["review_text"] is None and rows["B000000002"]["overall"] == 2.0
 
 
+def test_review_dump_import_keys_records_by_content(spark, tmp_path):
+    # Made-up records: a repeat with its fields in another order, values that differ only in place, and a broken line.
+    lines = ['{"asin": "B1", "reviewerID": "A1", "overall": 5.0, "review_time": "2022-01-02T03:04:05.000006Z"}',
+             '{"overall": 5.0, "review_time": "2022-01-02T03:04:05.000006Z", "reviewerID": "A1", "asin": "B1"}',
+             '{"asin": "same"}', '{"reviewerID": "same"}', '{"asin": " B1", "reviewText": ""}', "no object"]
+    found = []
+    for number, order in enumerate((lines, lines[::-1])):
+        dump, out = tmp_path / f"dump{number}", str(tmp_path / f"out{number}")
+        dump.mkdir()
+        (dump / "a.json").write_text("\n".join(order[:2]))
+        (dump / "b.json").write_text("\n".join(order[2:]))
+        found.append(sorted(intake.import_review_dump(spark, str(dump), out).collect(), key=str))
+        assert [r[0] for r in spark.read.parquet(f"{out}/broken_lines").collect()] == ["no object"]
+        assert intake.load_reviews(spark, out).count() == 1
+    assert found[0] == found[1] and len(found[0]) == len({r["review_id"] for r in found[0]}) == 4
+    assert {r["review_time"].microsecond for r in found[0] if r["review_time"]} == {6}
+
+
 def test_dense_matrix_is_zero_filled_float(spark):
     cells = spark.createDataFrame([("b1", "u1", 5.0), ("b1", "u2", 3.0), ("b2", "u2", 4.0), ("b3", "u9", 1.0)],
                                   "asin string, reviewer_id string, rating double")
