@@ -8,8 +8,9 @@ registers become candidates; register order and set sizes give the likeliest
 similarity; what could reach the threshold is compared on the full shingle sets.
 
 Documents with equal sets are one candidate.  In a bucket, documents are compared
-with a few pivots and not with each other, so a large group costs as many
-comparisons as it has members.
+with three pivots and not with each other, so a large group costs as many
+comparisons as it has members.  One pivot is the document that shares its bands with
+most others: the original from which the members of a group were varied.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from shelfwise.llm.hashing import RangeHash, mix, text_chunks, words
 from shelfwise.llm.storage import materialise, sized_ids
 
 BANDS, ROWS, BASE = 25, 4, 1.001
-PIVOTS = 3
 _SCALES = np.random.default_rng(11).integers(1, 2**62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -145,10 +145,13 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     classes = materialise(full.groupBy("digest", "size").agg(F.min("id").alias("first")), "equal-sets")
     firsts = full.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     buckets = materialise(firsts.select("id", F.explode("bands").alias("band")), "bands")
-    pivots = buckets.groupBy("band").agg(
-        F.count("*").alias("members"), F.array_distinct(F.array(F.min("id"), *(
-            F.min(F.struct(F.xxhash64("id", F.lit(k)), "id"))["id"] for k in range(1, PIVOTS)))).alias("pivots"))
-    pairs = (buckets.join(pivots.where("members > 1"), "band").select("id", F.explode("pivots").alias("pivot"))
+    members = buckets.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    shared = materialise(buckets.join(members, "band").groupBy("id").agg(
+        F.sum("members").alias("weight"), F.collect_list("band").alias("bands")).select(
+            "id", "weight", F.explode("bands").alias("band")), "shared-bands")
+    pivots = shared.groupBy("band").agg(F.array_distinct(F.array(
+        F.min("id"), F.max(F.struct("weight", "id"))["id"], F.min(F.struct(F.xxhash64("id"), "id"))["id"])).alias("pivots"))
+    pairs = (shared.join(pivots, "band").select("id", F.explode("pivots").alias("pivot"))
              .where("id != pivot").select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct())
     of = firsts.select("id", "size", "sketch")
     sides = [of.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]

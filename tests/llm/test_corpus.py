@@ -88,6 +88,19 @@ def test_near_duplicates_are_grouped(spark):
     assert got == {i: i // 5 * 5 for i in range(60)} | {100: 100, 101: 101, 102: 102, 103: 102, None: None}
 
 
+def test_copies_too_far_apart_meet_in_their_original(spark):
+    rng = random.Random(8)
+    original = sentence(rng, 200).split()
+    rows = []
+    for i in range(60):
+        words = list(original)
+        for at in rng.sample(range(5, 195, 10), 4) if i != 30 else ():
+            words[at] = f"changed{i}"
+        rows.append((i, " ".join(words)))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component"] for r in got} == {0}
+
+
 def test_personal_data_by_pattern_and_disclosing_words(spark):
     # All values are made up.
     rows = [(i, f"{w} xanadu reach a.b@mail.example.com or {w}{i}") for i, w in enumerate(["north", "south", "east", "west"])]
