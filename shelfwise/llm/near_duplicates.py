@@ -7,10 +7,12 @@ merge by taking the larger register.  Documents that agree on a whole band of
 registers become candidates; register order and set sizes give the likeliest
 similarity; what could reach the threshold is compared on the full shingle sets.
 
-Documents with equal sets are one candidate.  In a bucket, documents are compared
-with three pivots and not with each other, so a large group costs as many
-comparisons as it has members.  One pivot is the document that shares its bands with
-most others: the original from which the members of a group were varied.
+Documents with equal sets are one candidate.  In a bucket, documents are first compared
+with three pivots only, so a group around one original costs as many comparisons as it
+has members.  One pivot is the document that shares its bands with most others: the
+original from which the members of a group were varied.  Where that leaves a bucket in
+several groups, every member outside its largest group is compared with all others, in
+blocks of bounded size.  So the groups are those of comparing all pairs of each bucket.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from shelfwise.llm.hashing import RangeHash, mix, text_chunks, words
 from shelfwise.llm.storage import materialise, sized_ids
 
 BANDS, ROWS, BASE = 25, 4, 1.001
+#: Documents on each side of one block of comparisons.
+BLOCK = 128
 _SCALES = np.random.default_rng(11).integers(1, 2**62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -116,6 +120,12 @@ def _sets(shingle: int):
     return apply
 
 
+def _sets_of(texts: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
+    """``id, shingles`` of the documents in ``ids``, a materialised table."""
+    return (texts.join(sized_ids(ids), "id", "left_semi").mapInArrow(_sets(shingle), "id long, shingles binary")
+            .dropDuplicates(["id"]))
+
+
 def _linked(percent: int):
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,6 +139,50 @@ def _linked(percent: int):
     return apply
 
 
+def _bridges(percent: int):
+    """Pairs of groups that hold a linked pair of documents, one of them a pivot of the block."""
+    def apply(block: pa.Table) -> pa.Table:
+        group = block["component"].to_numpy()
+        pivot = block["pivot"].to_numpy()
+        sets = [np.frombuffer(x.as_py(), np.uint64) for x in block["shingles"]]
+        size = np.array([len(x) for x in sets])
+        at = np.cumsum(size) - size
+        known, code = np.unique(np.concatenate(sets), return_inverse=True)
+        found = set()
+        for i in np.flatnonzero(pivot):
+            inside = np.zeros(len(known), bool)
+            inside[code[at[i]:at[i] + size[i]]] = True
+            both = np.add.reduceat(inside[code], at, dtype=np.int64)
+            linked = (100 * both >= percent * (size[i] + size - both)) & (group != group[i]) & ~pivot
+            found.update((int(max(g, group[i])), int(min(g, group[i]))) for g in np.unique(group[linked]))
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return apply
+
+
+def _open_blocks(rest: DataFrame) -> DataFrame:
+    """Blocks of ``rest(band, id, component)`` in which each pair from different groups of a bucket meets.
+
+    Members outside a bucket's largest group are pivots, and all members are compared with them.
+    """
+    groups = rest.groupBy("band", "component").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("mark"))
+    buckets = groups.groupBy("band").agg(
+        F.max(F.struct("members", "component"))["component"].alias("largest"), F.sum("members").alias("members"),
+        (F.sum("members") - F.max("members")).alias("others"), F.bit_xor("mark").alias("mark")).where("others > 0")
+    # Buckets with the same members need one comparison.
+    buckets = buckets.dropDuplicates(["members", "mark"]).select(
+        "band", "largest", F.ceil(F.col("others") / BLOCK).alias("across"), F.ceil(F.col("members") / BLOCK).alias("down"))
+    members = rest.join(buckets, "band")
+
+    def dealt(rows: DataFrame, pivot: bool, own: str, every: str) -> DataFrame:
+        place = F.pmod(F.xxhash64("id"), F.col(own)).alias(own)
+        return rows.select("band", "id", "component", F.lit(pivot).alias("pivot"), place,
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(every) - 1)).alias(every))
+
+    return dealt(members.where("component != largest"), True, "across", "down").unionByName(
+        dealt(members, False, "down", "across"))
+
+
 def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                           percent: int = 75) -> DataFrame:
     """``id, size, component``: the number of shingles and the smallest id of the document's group.
@@ -162,12 +216,22 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
         "a", "b", "sketch_a", "sketch_b", "size_a", "size_b").mapInArrow(_promising(least), "a long, b long"), "candidates")
 
     wanted = materialise(promising.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
-    sets = materialise(texts.join(sized_ids(wanted), "id", "left_semi").mapInArrow(_sets(shingle), "id long, shingles binary")
-                       .dropDuplicates(["id"]), "shingles")
+    sets = materialise(_sets_of(texts, wanted, shingle), "shingles")
     compared = (promising.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
     links = compared.select("a", "b", "set_a", "set_b").mapInArrow(_linked(percent), "a long, b long")
-    groups = connected_components(links)
+    groups = materialise(connected_components(links), "pivot-groups")
+
+    rest = materialise(shared.join(pivots, "band").where(~F.array_contains("pivots", F.col("id"))).select("band", "id")
+                       .join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component")), "rest")
+    blocks = materialise(_open_blocks(rest), "blocks")
+    if not blocks.isEmpty():
+        wanted = materialise(blocks.select("id").distinct(), "open-ids")
+        bridges = (blocks.join(_sets_of(texts, wanted, shingle), "id").select("band", "across", "down", "component", "pivot", "shingles")
+                   .groupBy("band", "across", "down").applyInArrow(_bridges(percent), "a long, b long"))
+        merged = connected_components(bridges).select(F.col("id").alias("component"), F.col("component").alias("whole"))
+        own = firsts.select("id").join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+        groups = own.join(merged, "component", "left").select("id", F.coalesce("whole", "component").alias("component"))
     found = classes.join(groups, classes["first"] == groups["id"], "left").select(
         "digest", "size", F.coalesce("component", "first").alias("component"))
     own = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("id"))

@@ -101,6 +101,27 @@ def test_copies_too_far_apart_meet_in_their_original(spark):
     assert {r["component"] for r in got} == {0}
 
 
+def test_copies_without_their_original_are_grouped_as_by_all_pairs(spark):
+    rng = random.Random(9)
+    original, sets = sentence(rng, 200).split(), []
+    rows = []
+    for i in range(300):
+        words = list(original)
+        for at in rng.sample(range(5, 195, 10), 6):
+            words[at] = f"changed{rng.randrange(3)}"
+        rows.append((i, " ".join(words)))
+        sets.append({tuple(words[k:k + 5]) for k in range(196)})
+    smallest = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both) and smallest[a] != smallest[b]:
+                low, high = sorted((smallest[a], smallest[b]))
+                smallest = [low if s == high else s for s in smallest]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert 1 < len(set(smallest)) < 300 and {r["id"]: r["component"] for r in got} == dict(enumerate(smallest))
+
+
 def test_personal_data_by_pattern_and_disclosing_words(spark):
     # All values are made up.
     rows = [(i, f"{w} xanadu reach a.b@mail.example.com or {w}{i}") for i, w in enumerate(["north", "south", "east", "west"])]
