@@ -58,7 +58,7 @@ def pattern_spans(text: Column) -> Column:
         _kind("ip", text.rlike(r"[0-9]\.[0-9]"),
               matches(text, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
               lambda s: F.forall(F.split(s["value"], r"\."), lambda p: F.coalesce(p.try_cast("int"), F.lit(256)) <= 255)),
-        _kind("card", text.rlike("[0-9][0-9 -]{14}[0-9]"), matches(joined, r"[0-9][0-9\x01]++"),
+        _kind("card", text.rlike("[0-9](?:[ -]?[0-9]){15}"), matches(joined, r"[0-9][0-9\x01]++"),
               lambda s: F.char_length(digits(s["value"])).between(16, 19) & F.call_function("luhn_check", digits(s["value"]))),
         _kind("phone", F.contains(text, F.lit("+")), matches(text, r"\+[0-9][ ().0-9-]+[0-9]"),
               lambda s: F.char_length(digits(s["value"])).between(8, 15)))

@@ -137,6 +137,14 @@ def test_personal_data_by_pattern_and_disclosing_words(spark):
     assert clean["text"] == "please reach [EMAIL] or call [PHONE] now"
 
 
+def test_card_numbers_with_a_gap_after_every_digit(spark):
+    # The numbers are made up.
+    rows = [(1, "card " + " ".join("4111111111111111")), (2, "-".join("4111111111111111")), (3, " ".join("4111111111111112"))]
+    found = private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["id"]: [(s["kind"], s["start"], s["stop"]) for s in r["spans"]] for r in found} == {
+        1: [("card", 5, 36)], 2: [("card", 0, 31)], 3: []}
+
+
 def test_quality_counts(documents, corpus):
     got = {r["id"]: r for r in quality.judge_quality(documents).collect()}
     for key, text, *_ in corpus:
