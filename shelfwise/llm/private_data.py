@@ -2,9 +2,9 @@
 
 Patterns find e-mail addresses, network addresses, card numbers and telephone
 numbers.  A word next to such a value can reveal it even after the value is gone:
-the corpus tells how strongly.  If the contexts in which a word occurs near
-personal data mostly belong to one value, seeing the word discloses the value.
-Words whose disclosure exceeds the limits are marked near that value too.
+the corpus tells how strongly.  If most texts that contain a word have it near one
+value, seeing the word discloses the value.  Words whose disclosure exceeds the
+limits are marked wherever they occur, also in texts without the value.
 """
 
 from __future__ import annotations
@@ -12,18 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import materialise
+from shelfwise.llm.storage import materialise, sized_ids
 
 KINDS = ("email", "ip", "card", "phone", "term")
 _SPANS = "array<struct<kind: string, start: int, stop: int, value: string>>"
 #: Stands for a character inside a match, so that patterns need no nested repetition.
 _JOINT = "\x01"
 _LOCAL = r"A-Za-z0-9._%+\x01-"
+#: Characters between words, and those that are no part of a word at its ends.
+_GAP = r"""\x20\x09-\x0D,:;<>()\[\]{}"|=/!?“”„«»…"""
+_EDGE = ".'’‘`_%+*#~^&–—-"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """Leftmost matches that don't overlap, as ``(start, stop, value)`` in characters, stop exclusive."""
-    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     empty = F.from_json(F.lit("[]"), "array<struct<start: int, stop: int, value: string>>")
 
     def add(state: Column, pair: Column) -> Column:
@@ -64,42 +68,85 @@ def pattern_spans(text: Column) -> Column:
               lambda s: F.char_length(digits(s["value"])).between(8, 15)))
 
 
+def _bare(word: Column) -> Column:
+    return F.btrim(word, F.lit(_EDGE))
+
+
 def _nearby(found: DataFrame, words: int, reach: int) -> DataFrame:
-    """Words on either side of each value: ``id, entity, context, term, start, stop``."""
-    hit = found.select("id", "text", F.explode("spans").alias("hit")).select(
-        "id", F.xxhash64("hit.kind", "hit.value").alias("entity"),
-        F.greatest(F.col("hit.start") - reach, F.lit(0)).alias("left_at"), F.col("hit.stop").alias("right_at"),
+    """Words on either side of each value: ``row, entity, context, term``."""
+    hit = found.select(F.monotonically_increasing_id().alias("row"), "text", "spans").select(
+        "row", "text", F.explode("spans").alias("hit")).select(
+        "row", F.xxhash64("hit.kind", "hit.value").alias("entity"),
+        F.greatest(F.col("hit.start") - reach, F.lit(0)).alias("left_at"),
         F.expr(f"substring(text, greatest(hit.start - {reach}, 0) + 1, hit.start - greatest(hit.start - {reach}, 0))")
         .alias("left_text"),
         F.expr(f"substring(text, hit.stop + 1, {reach})").alias("right_text"))
-    word = r"[^\x20\x09-\x0D]+"
+    word = f"[^{_GAP}]+"
     left = F.filter(matches(F.col("left_text"), word), lambda w: (w["start"] > 0) | (F.col("left_at") == 0))
     right = F.filter(matches(F.col("right_text"), word), lambda w: w["stop"] < reach)
+    near = F.concat(F.slice(F.reverse(left), 1, words), F.slice(right, 1, words))
+    return hit.select("row", "entity", F.xxhash64("left_text", "right_text").alias("context"),
+                      F.explode(F.transform(near, lambda w: F.lower(_bare(w["value"])))).alias("term")).where(
+                          (F.col("term") != "") & ~F.col("term").rlike("[0-9@]"))
+
 
-    def moved(side: Column, by: str) -> Column:
-        return F.transform(side, lambda w: F.struct(F.lower(w["value"]).alias("term"), (w["start"] + F.col(by)).alias("start"),
-                                                    (w["stop"] + F.col(by)).alias("stop")))
+def disclosing_terms(near: DataFrame, texts: DataFrame, least_contexts: int, least_share: float,
+                     least_bits: float) -> DataFrame:
+    """``term`` where the term reveals a value.
 
-    near = F.concat(moved(F.slice(F.reverse(left), 1, words), "left_at"), moved(F.slice(right, 1, words), "right_at"))
-    return hit.select("id", "entity", F.xxhash64("left_text", "right_text").alias("context"),
-                      F.inline(near)).where(~F.col("term").rlike("[0-9@]"))
+    The term must stand near the value in ``least_contexts`` different contexts.
+    ``share`` is P(entity | term): the part of all texts with the term that have it
+    near the value.  ``bits`` is how much likelier the term makes the entity, log2
+    of P(entity | term) / P(entity).
+    """
+    pairs = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"),
+                                               F.countDistinct("row").alias("count")).where(F.col("contexts") >= least_contexts)
+    words = texts.select(F.explode(F.array_distinct(F.transform(
+        F.split("text", f"[{_GAP}]+"), lambda w: F.lower(_bare(w))))).alias("term")).groupBy("term").agg(
+            F.count("*").alias("in_texts"))
+    # A term that touches a value is no word of its own in the text.
+    beside = near.groupBy("term").agg(F.countDistinct("row").alias("beside"))
+    entities = near.groupBy("entity").agg(F.countDistinct("row").alias("of_entity"))
+    everything = texts.agg(F.count("*").alias("of_all"))
+    share = F.col("count") / F.greatest("in_texts", "beside")
+    return (pairs.join(beside, "term").join(words, "term", "left").where(share >= least_share)
+            .join(entities, "entity").join(F.broadcast(everything))
+            .where(F.log2(share * F.col("of_all") / F.col("of_entity")) >= least_bits).select("term").distinct())
 
 
-def disclosing_terms(near: DataFrame, least_contexts: int, least_share: float, least_bits: float) -> DataFrame:
-    """``entity, term`` where the term reveals the entity.
+def _search(documents: DataFrame, id_col: str, text_col: str, words: int, reach: int, least_contexts: int,
+            least_share: float, least_bits: float) -> tuple[DataFrame, DataFrame]:
+    """``id, key, spans`` by pattern for each row, and ``key, forms``: the disclosing words of each text that has any.
 
-    Copies of a context count once.  ``share`` is P(entity | term); ``bits`` is how
-    much likelier the term makes the entity, log2 of P(entity | term) / P(entity).
+    ``key`` is a hash of the text.  Texts that share one by chance get each other's
+    forms too, which are then not found in them.
     """
-    seen = near.select("entity", "term", "context").distinct()
-    pairs = seen.groupBy("entity", "term").count()
-    terms = pairs.groupBy("term").agg(F.sum("count").alias("of_term"))
-    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
-    everything = entities.agg(F.sum("of_entity").alias("of_all"))
-    share = F.col("count") / F.col("of_term")
-    return (pairs.where(F.col("count") >= least_contexts).join(terms, "term").where(share >= least_share)
-            .join(entities, "entity").join(F.broadcast(everything))
-            .where(F.log2(share * F.col("of_all") / F.col("of_entity")) >= least_bits).select("entity", "term"))
+    texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    found = texts.withColumn("spans", pattern_spans(F.col("text")))
+    found = materialise(found.select("id", F.xxhash64("text").alias("key"), "spans",
+                                     F.when(F.size("spans") > 0, F.col("text")).alias("text")), "private-data")
+    near = materialise(_nearby(found.where("size(spans) > 0"), words, reach), "private-contexts")
+    terms = materialise(disclosing_terms(near, texts, least_contexts, least_share, least_bits), "disclosing-terms")
+    each = texts.select(F.xxhash64("text").alias("key"), F.explode(F.array_distinct(F.transform(
+        F.split("text", f"[{_GAP}]+"), _bare))).alias("form"))
+    forms = each.join(sized_ids(terms), F.lower("form") == F.col("term")).groupBy("key").agg(
+        F.sort_array(F.collect_set("form"), False).alias("forms"))
+    return found.select("id", "key", "spans"), materialise(forms, "disclosing-forms")
+
+
+def _term_spans(text: Column, forms: Column) -> Column:
+    """Every occurrence of the words ``forms``, longer ones first."""
+    edge = _GAP + _EDGE.replace("^", r"\^").replace("&", r"\&")
+    quoted = F.transform(forms, lambda w: F.concat(F.lit(r"\Q"), F.replace(w, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    pattern = F.concat(F.lit(f"(?<![^{edge}])(?:"), F.array_join(quoted, "|"), F.lit(f")(?![^{edge}])"))
+    return F.transform(matches(text, pattern), lambda s: F.struct(
+        F.lit("term").alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), F.lower(s["value"]).alias("value")))
+
+
+def _with_terms(spans: Column, terms: Column) -> Column:
+    """``spans`` and the terms outside them."""
+    apart = F.filter(terms, lambda t: ~F.exists(spans, lambda s: (s["start"] < t["stop"]) & (t["start"] < s["stop"])))
+    return F.concat(spans, F.coalesce(apart, F.from_json(F.lit("[]"), _SPANS)))
 
 
 def find_private_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -107,33 +154,26 @@ def find_private_data(documents: DataFrame, id_col: str = "doc_id", text_col: st
                       least_bits: float = 1.0) -> DataFrame:
     """``id, spans``: pattern matches by kind, then disclosing terms, in characters.
 
-    One row per input row; null texts have no spans.  Rows that repeat an id are
-    taken for the same document.  Terms are sought for rows with an id.
-    """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    found = documents.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("spans", pattern_spans(F.col("text")))
-    kept = F.when(F.size("spans") > 0, F.col("text"))
-    found = materialise(found.select("id", "spans", kept.alias("text")), "private-data")
-    near = materialise(_nearby(found.where("id is not null and size(spans) > 0"), words, reach), "private-contexts")
-    terms = near.join(disclosing_terms(near, least_contexts, least_share, least_bits), ["entity", "term"]).groupBy("id").agg(
-        F.sort_array(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "stop", F.col("term").alias("value"))))
-        .alias("terms"))
-    return found.select("id", "spans").join(terms, "id", "left").select(
-        "id", F.concat("spans", F.coalesce("terms", F.from_json(F.lit("[]"), _SPANS))).alias("spans"))
-
-
-def redact(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Replace personal data by its kind in brackets and disclosing terms by ``[TERM]``; other columns stay.
-
-    Rows without an id lose what the patterns find.
+    One row per input row; null texts have no spans.
     """
-    spans = find_private_data(documents, id_col, text_col).where("id is not null and size(spans) > 0").groupBy("id").agg(
-        F.first("spans").alias("found"))
-    key = F.struct(F.col(id_col).alias("id"))
-    joined = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), key.alias("key")).join(
-        spans.select(F.struct("id").alias("key"), "found"), "key", "left")
+    found, forms = _search(documents, id_col, text_col, words, reach, least_contexts, least_share, least_bits)
+    texts = documents.select(F.col(text_col).alias("text"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("key"))
+    terms = texts.join(forms, "key").select("key", _term_spans(F.col("text"), F.col("forms")).alias("terms")).groupBy("key").agg(
+        F.first("terms").alias("terms"))
+    return found.join(terms, "key", "left").select("id", _with_terms(F.col("spans"), F.col("terms")).alias("spans"))
+
+
+def redact(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, reach: int = 80,
+           least_contexts: int = 3, least_share: float = 0.6, least_bits: float = 1.0) -> DataFrame:
+    """Replace personal data by its kind in brackets and disclosing terms by ``[TERM]``; other columns stay."""
+    _, forms = _search(documents, id_col, text_col, words, reach, least_contexts, least_share, least_bits)
     text = F.col("row")[text_col]
-    found = F.when(F.col("key.id").isNull(), pattern_spans(F.coalesce(text, F.lit("")))).otherwise(F.col("found"))
+    joined = (documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"),
+                               F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("key")).join(forms, "key", "left")
+              .select("row", pattern_spans(F.coalesce(text, F.lit(""))).alias("spans"), F.when(
+                  F.col("forms").isNotNull(), _term_spans(text, F.col("forms"))).alias("terms"))
+              .select("row", _with_terms(F.col("spans"), F.col("terms")).alias("found")))
+    found = F.col("found")
     ordered = F.array_sort(F.transform(found, lambda s: F.struct(s["start"], s["stop"], s["kind"])))
 
     def step(state: Column, span: Column) -> Column:

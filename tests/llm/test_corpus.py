@@ -145,6 +145,18 @@ def test_card_numbers_with_a_gap_after_every_digit(spark):
         1: [("card", 5, 36)], 2: [("card", 0, 31)], 3: []}
 
 
+def test_disclosing_words_are_marked_in_every_text(spark):
+    # Names and addresses are made up.
+    rows = [(i, f"{w} Xanadu meadow a.b@mail.example.com {w}") for i, w in enumerate(["north", "south", "east", "west"])]
+    rows += [(10, "Nobody but XANADU, they said."), (None, "again xanadu"), (12, "xanadus xanadu.c@mail.example.com")]
+    rows += [(20 + i, f"a meadow in {w}") for i, w in enumerate(["spring", "summer", "autumn", "winter"] * 3)]
+    rows[0] = (0, rows[0][1] + " and so on" * 20 + " xanadu")
+    clean = {r["doc_id"]: r["text"] for r in private_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0] == "north [TERM] meadow [EMAIL] north" + " and so on" * 20 + " [TERM]"
+    assert (clean[10], clean[None], clean[12]) == ("Nobody but [TERM], they said.", "again [TERM]", "xanadus [EMAIL]")
+    assert clean[20] == "a meadow in spring"
+
+
 def test_quality_counts(documents, corpus):
     got = {r["id"]: r for r in quality.judge_quality(documents).collect()}
     for key, text, *_ in corpus:
