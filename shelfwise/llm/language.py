@@ -3,7 +3,7 @@
 Two gated recurrent layers read stretches of bytes, one from each side.  Their
 states label every byte with a language, and a document's probabilities are the
 mean over its bytes.  The network is trained in NumPy by back-propagation through
-time on a bounded sample of documents.
+time on a bounded sample of documents of each language.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.hashing import text_chunks
-from shelfwise.llm.sampling import bounded_sample, held_out
+from shelfwise.llm.sampling import held_out
 
 STATE = 8
 #: Bytes that the network reads in one stretch.
 STRETCH = 96
+#: Bytes of a document that training may draw stretches from.
+PIECE = 2048
 
 
 @dataclass
@@ -131,11 +133,21 @@ def pooled(network: ByteNetwork, content: np.ndarray, offsets: np.ndarray) -> np
 
 
 def fit_languages(documents: DataFrame, id_col: str = "doc_id", folds: int = 4, max_rows: int = 3000) -> ByteNetwork:
-    """Train on at most ``max_rows`` documents with a language outside the held-out fold."""
-    known = documents.where(~held_out(id_col, folds) & F.col("lang").isNotNull()).select(
-        id_col, F.col("lang").alias("label"))
-    rows = bounded_sample(known, documents.select(id_col, "text"), id_col, max_rows)
-    return fit([bytes(r["text"] or b"") for r in rows], [r["label"] for r in rows])
+    """Train on about ``max_rows`` documents of each language outside the held-out fold, or all if there are fewer.
+
+    The choice depends on ids alone.  Of a long text the driver gets ``PIECE`` bytes
+    from a place that depends on the id, many times what the network reads at once.
+    """
+    text, size = F.col("text").cast("binary"), F.octet_length("text")
+    known = documents.where(~held_out(id_col, folds) & F.col("lang").isNotNull() & (size > 0))
+    counts = known.groupBy("lang").agg(F.approx_count_distinct(id_col).alias("documents"))
+    order = F.pmod(F.xxhash64(id_col), F.lit(1 << 40)) / float(1 << 40)
+    start = F.pmod(F.xxhash64(F.lit("start"), id_col), F.greatest(size - PIECE, F.lit(0)) + 1).cast("int") + 1
+    rows = (known.select(F.col(id_col).alias("id"), "lang", order.alias("order"), F.substring(text, start, F.lit(PIECE)).alias("piece"))
+            .join(F.broadcast(counts), "lang").where(F.col("order") * F.col("documents") < max_rows)
+            .dropDuplicates(["id"]).collect())
+    rows.sort(key=lambda r: (r["order"], r["id"]))
+    return fit([bytes(r["piece"]) for r in rows], [r["lang"] for r in rows])
 
 
 def identify(documents: DataFrame, network: ByteNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -197,6 +197,16 @@ def test_languages_on_unseen_texts(spark):
     assert got == {i: name for i, (_, name) in enumerate(samples)} | {900: "und", 901: "und"}
 
 
+def test_rare_languages_and_long_texts_are_learned(spark):
+    rows = [(i, "abcde " * 20, "aa") for i in range(600)] + [(1000 + i, "vwxyz " * 20, "zz") for i in range(8)]
+    rows += [(2000 + i, "klmno " * 6000, "mm") for i in range(8)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    network = language.fit_languages(documents, max_rows=20)
+    assert network.languages == ["aa", "mm", "zz"]
+    got = language.identify(documents.where("doc_id >= 590"), network).collect()
+    assert {r["id"]: r["language"] for r in got} == {i: name for i, _, name in rows if i >= 590}
+
+
 def test_benchmark_items_with_edits(spark):
     rng = random.Random(7)
     item = sentence(rng, 40)
