@@ -1,12 +1,8 @@
 """Removal of long word passages that occur earlier in the corpus.
 
-The corpus is read as a De Bruijn graph: every ``window`` consecutive words are
-an edge.  Edges that follow each other without branching are compacted into
-paths keyed by the edge's smallest gram, so a path is one row.  A path met again
-is a repeated passage; where paths through the same gram differ, the graph
-branches and the paths are split back into edges.  The source coordinates
-(document, word position) of each edge decide which occurrence is the first and
-stays.
+Windows of ``window`` consecutive words are grouped by the gram with the smallest
+hash inside them and compared by hash, as ``repeats`` describes.  The document and
+word position of each window decide which occurrence is the first and stays.
 """
 
 from __future__ import annotations

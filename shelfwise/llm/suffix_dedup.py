@@ -1,11 +1,8 @@
 """Removal of long byte strings that occur earlier in the corpus.
 
-Suffixes are ordered only through their first ``window`` bytes, most significant
-digit first.  The first digit of a suffix is the gram that its window picks (the
-same gram wherever the window occurs), so suffixes that share a pick are sorted
-as one row.  The second digit is the text around the gram.  A group of one is
-settled and leaves the sort; groups that still differ are ordered suffix by
-suffix through the full depth.  Equal groups are exactly the repeated windows.
+Strings of ``window`` bytes are grouped by the gram with the smallest hash inside
+them and compared by hash, as ``repeats`` describes.  No suffix is sorted: equal
+strings need only meet, not stand in order.
 """
 
 from __future__ import annotations
