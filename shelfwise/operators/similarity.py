@@ -30,6 +30,20 @@ from shelfwise.session import checkpoint
 HOT_READER_CHUNK = 2000
 
 
+def supported_cells(reviews: DataFrame, min_reviews: int = 4) -> tuple[DataFrame, DataFrame]:
+    """(books with at least ``min_reviews`` review rows, their rating cells).
+
+    Both come from one grouping of the reviews by book and reader, which is
+    materialised.  A cell is the mean of a reader's ratings of a book.
+    """
+    grouped = checkpoint(reviews.where(F.col("asin").isNotNull()).groupBy("asin", "reviewer_id")
+                         .agg(F.count(F.lit(1)).alias("_n"), F.avg("overall").alias("rating")))
+    supported = checkpoint(grouped.groupBy("asin").agg(F.sum("_n").alias("_n"))
+                           .where(F.col("_n") >= min_reviews).select("asin"))
+    cells = grouped.where(F.col("reviewer_id").isNotNull() & F.col("rating").isNotNull())
+    return supported, cells.join(supported, "asin", "left_semi").select("asin", "reviewer_id", "rating")
+
+
 def normalized_cells(cells: DataFrame, item: str = "asin", user: str = "reviewer_id",
                      value: str = "rating") -> DataFrame:
     """Cells divided by their book's L2 norm; books of norm 0 drop out."""
@@ -135,9 +149,7 @@ def similar_items(reviews: DataFrame, k: int = 10, min_reviews: int = 4,
     whose lists are computed; with ``request`` set they are a handful of
     requested books and only their readers' neighbourhoods are computed.
     """
-    # One row per book, read three times below: materialise it once.
-    supported = checkpoint(supported_items(reviews, min_reviews))
-    cells = rating_matrix(reviews.join(supported, "asin", "left_semi"))
+    supported, cells = supported_cells(reviews, min_reviews)
     if request and items is not None:
         pairs = cosine_pairs_for_request(cells, items)
     else:
@@ -145,10 +157,19 @@ def similar_items(reviews: DataFrame, k: int = 10, min_reviews: int = 4,
     positive = pairs.where(F.col("similarity") > 0)
     top_positive = top_k_per_group(positive, "asin", k).drop("rank")
 
+    heads = supported if items is None else supported.join(items.select("asin"), "asin", "left_semi")
+    return filled_lists(top_positive, supported, heads, k)
+
+
+def filled_lists(top_positive: DataFrame, supported: DataFrame, heads: DataFrame, k: int) -> DataFrame:
+    """Ranked lists of ``min(k, supported - 1)`` books for each of ``heads``.
+
+    ``top_positive`` holds each book's ``k`` best neighbours of similarity above
+    0; where they are fewer, books of similarity 0 fill the list in key order.
+    """
     # The zero fill needs at most k books outside a book's positive list and
     # itself; the 2k smallest supported keys always contain them.
     fill_keys = [r[0] for r in supported.orderBy("asin").limit(2 * k).collect()]
-    heads = supported if items is None else supported.join(items.select("asin"), "asin", "left_semi")
     if fill_keys:
         fill = (heads.select("asin", F.explode(F.array(*[F.lit(a) for a in fill_keys])).alias("neighbor_asin"))
                 .where(F.col("asin") != F.col("neighbor_asin"))
@@ -161,6 +182,20 @@ def similar_items(reviews: DataFrame, k: int = 10, min_reviews: int = 4,
     return ranked.select("asin", "rank", "neighbor_asin", "similarity")
 
 
+def neighbour_lists(reviews: DataFrame, k: int = 10, depth: int = 40,
+                    min_reviews: int = 4) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Everything that answers similarity requests later, without the reviews.
+
+    Returns the ranked lists of ``similar_items``; each book's ``depth`` best
+    neighbours of similarity above 0, ranked in ``_rank``; and the rating cells.
+    """
+    supported, cells = supported_cells(reviews, min_reviews)
+    positive = cosine_pairs(cells).where(F.col("similarity") > 0)
+    neighbours = checkpoint(top_k_per_group(positive, "asin", max(k, depth)).withColumnRenamed("rank", "_rank"))
+    top_positive = neighbours.where(F.col("_rank") <= k).drop("_rank")
+    return filled_lists(top_positive, supported, supported, k), neighbours, cells
+
+
 def recommend_from_picks(reviews: DataFrame, picks: DataFrame, n: int = 10,
                          min_reviews: int = 4, member: str = "member_id",
                          hot_reader_chunk: int = HOT_READER_CHUNK) -> DataFrame:
@@ -175,13 +210,18 @@ def recommend_from_picks(reviews: DataFrame, picks: DataFrame, n: int = 10,
     picked it, and each member joins only ``n + p`` entries per pick, so one
     member with very many picks does not lengthen anyone else's candidates.
     """
-    supported = checkpoint(supported_items(reviews, min_reviews))
+    supported, cells = supported_cells(reviews, min_reviews)
+    return recommend_from_cells(supported, cells, picks, n, member, hot_reader_chunk)
+
+
+def recommend_from_cells(supported: DataFrame, cells: DataFrame, picks: DataFrame, n: int = 10,
+                         member: str = "member_id", hot_reader_chunk: int = HOT_READER_CHUNK) -> DataFrame:
+    """``recommend_from_picks`` from the supported books and their rating cells."""
     distinct_picks = (picks.where(F.col("asin").isNotNull()).select(member, "asin").distinct()
                       .join(supported, "asin", "left_semi"))
     counts = distinct_picks.groupBy(member).agg(F.count(F.lit(1)).alias("_p"))
     member_picks = checkpoint(distinct_picks.join(counts, member))
     depth = member_picks.groupBy("asin").agg((F.max("_p") + F.lit(n)).alias("_depth"))
-    cells = rating_matrix(reviews.join(supported, "asin", "left_semi"))
     pairs = (cosine_pairs(cells, depth.select("asin"), hot_reader_chunk=hot_reader_chunk)
              .where(F.col("similarity") > 0))
     w = Window.partitionBy("asin").orderBy(*rank_order())

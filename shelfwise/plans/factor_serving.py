@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import metrics, recommend
+from shelfwise.operators.activity import merge_activity
 from shelfwise.operators.aggregates import item_catalog
+from shelfwise.operators.fold_in import fold_in_readers
 from shelfwise.operators.prepare import usable_ratings
-from shelfwise.sources.tables import activity_once, read_table, reviews_once
+from shelfwise.session import checkpoint
+from shelfwise.sources.tables import ACTIVITY_FIELDS, REVIEW_FIELDS, activity_once, read_table, reviews_once
 
 PREDICT_RATINGS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM book_reviews)
@@ -43,23 +46,6 @@ SELECT reviewer_id, asin, review_id FROM r
 WHERE asin IS NOT NULL AND reviewer_id IN (SELECT reviewer_id FROM q)
 """
 
-UNSEEN_BOOKS_SQL = """
-WITH r AS (SELECT DISTINCT * FROM book_reviews),
-q AS (SELECT DISTINCT reviewer_id FROM reader_activity WHERE reviewer_id IS NOT NULL),
-cat AS (SELECT DISTINCT asin FROM r WHERE asin IS NOT NULL)
-SELECT q.reviewer_id, cat.asin FROM q, cat
-WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.reviewer_id = q.reviewer_id AND r.asin = cat.asin)
-"""
-
-CANDIDATE_PAIRS_SQL = """
-WITH r AS (SELECT DISTINCT * FROM book_reviews),
-q AS (SELECT DISTINCT reviewer_id FROM reader_activity
-      WHERE reviewer_id IS NOT NULL AND reviewer_id IN (SELECT reviewer_id FROM user_factors)),
-cat AS (SELECT DISTINCT asin FROM r WHERE asin IS NOT NULL AND asin IN (SELECT asin FROM book_factors))
-SELECT q.reviewer_id, cat.asin FROM q, cat
-WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.reviewer_id = q.reviewer_id AND r.asin = cat.asin)
-"""
-
 ROUTE_SERVING_USERS_SQL = """
 WITH q AS (SELECT member_id AS reader_id FROM signup_picks UNION SELECT reviewer_id FROM user_factors)
 SELECT reader_id,
@@ -123,24 +109,6 @@ def reviewer_history(spark: SparkSession, root: str, readers: DataFrame | None =
     return history.select("reviewer_id", "asin", "review_id")
 
 
-def unseen_books(spark: SparkSession, root: str, readers: DataFrame | None = None) -> DataFrame:
-    """Every catalogue book each requested reader has not reviewed."""
-    reviews = reviews_once(spark, root, ["reviewer_id", "asin"]).select("reviewer_id", "asin")
-    requested = readers if readers is not None else _activity_readers(spark, root)
-    return recommend.unseen_items(item_catalog(reviews), requested, reviews)
-
-
-def candidate_pairs(spark: SparkSession, root: str, readers: DataFrame | None = None) -> DataFrame:
-    """(reader, book) pairs the factor model must score: both have factors, book unseen."""
-    reviews = reviews_once(spark, root, ["reviewer_id", "asin"]).select("reviewer_id", "asin")
-    requested = readers if readers is not None else _activity_readers(spark, root)
-    in_model = requested.join(read_table(spark, root, "user_factors").select("reviewer_id"),
-                              "reviewer_id", "left_semi")
-    catalog = item_catalog(reviews).join(read_table(spark, root, "book_factors").select("asin"),
-                                         "asin", "left_semi")
-    return recommend.unseen_items(catalog, in_model, reviews)
-
-
 def default_requested_readers(spark: SparkSession, root: str) -> DataFrame:
     """Every new member who picked books plus every reader in the factor model."""
     members = read_table(spark, root, "signup_picks").select(F.col("member_id").alias("reader_id"))
@@ -218,3 +186,20 @@ def recommendation_coverage(spark: SparkSession, root: str, n: int = 5) -> DataF
     return spark.createDataFrame([row], "n_readers_in_model bigint, n_readers_served bigint, "
                                         "n_candidate_books bigint, n_books_recommended bigint, "
                                         "book_coverage double, top_book_share double")
+
+
+def recommend_before_retrain(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The top ``n`` for readers whom the served model doesn't know yet.
+
+    Only these readers' own factors are learned, from history and all logged
+    activity; the books' factors stay.  A reader needs one rating of a book in the
+    model.  Books with any review of the reader are left out.
+    """
+    reviews = checkpoint(merge_activity(reviews_once(spark, root, REVIEW_FIELDS), activity_once(spark, root, ACTIVITY_FIELDS))
+                         .select("review_id", "reviewer_id", "asin", "overall").where(F.col("asin").isNotNull()))
+    new = reviews.join(read_table(spark, root, "user_factors").select("reviewer_id"), "reviewer_id", "left_anti")
+    books = read_table(spark, root, "book_factors")
+    readers = checkpoint(fold_in_readers(new, books))
+    candidates = books.join(reviews.select("asin").distinct(), "asin", "left_semi")
+    seen = new.where(F.col("reviewer_id").isNotNull()).select("reviewer_id", "asin")
+    return recommend.top_n_unseen_all(readers, candidates, seen, n)

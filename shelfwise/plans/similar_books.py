@@ -1,14 +1,20 @@
-"""Item-item similarity jobs: all pairs, top-10 lists, one-book lookups,
+"""Item-item similarity jobs: top-10 lists, published versions of them, one-book lookups,
 sign-up-pick recommendations and an approximate top-10 for large catalogues.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import aggregates, similarity
-from shelfwise.sources.tables import read_table, reviews_once
+from shelfwise.operators.activity import merge_activity
+from shelfwise.operators.published_lists import look_up_similar, publish_lists
+from shelfwise.plans.intake import APPEND_ACTIVITY_SQL
+from shelfwise.session import new_run_dir
+from shelfwise.sources.tables import ACTIVITY_FIELDS, REVIEW_FIELDS, activity_once, read_table, reviews_once
 
 _SIMILARITY_CTES = """
 r AS (SELECT DISTINCT * FROM book_reviews),
@@ -25,10 +31,6 @@ pos AS (SELECT d.i AS asin, d.j AS neighbor_asin, d.dot / (n1.nrm * n2.nrm) AS s
         WHERE n1.nrm > 0 AND n2.nrm > 0)
 """
 
-BOOK_PAIR_SIMILARITY_SQL = "WITH " + _SIMILARITY_CTES + """
-SELECT asin, neighbor_asin, similarity FROM pos WHERE similarity > 0
-"""
-
 SIMILAR_BOOKS_TOP10_SQL = "WITH " + _SIMILARITY_CTES + """,
 allp AS (SELECT s1.asin AS asin, s2.asin AS neighbor_asin, coalesce(p.similarity, 0.0) AS similarity
          FROM sup s1 JOIN sup s2 ON s1.asin <> s2.asin
@@ -38,6 +40,11 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY asin
 SELECT asin, CAST(rank AS INTEGER) AS rank, neighbor_asin, similarity FROM ranked WHERE rank <= 10
 """
 
+#: The lists of ``similar_books_top10`` over history and all activity.
+PUBLISH_SIMILAR_BOOKS_SQL = SIMILAR_BOOKS_TOP10_SQL.replace(
+    "r AS (SELECT DISTINCT * FROM book_reviews)",
+    "r AS (" + APPEND_ACTIVITY_SQL + ")", 1)
+
 SIMILAR_BOOKS_FOR_BOOK_SQL = "WITH " + _SIMILARITY_CTES + """,
 x AS (SELECT asin FROM (SELECT asin, count(*) AS n FROM r WHERE asin IS NOT NULL GROUP BY asin)
       ORDER BY n DESC, asin LIMIT 1),
@@ -64,14 +71,6 @@ SELECT member_id, CAST(rank AS INTEGER) AS rank, asin, score FROM ranked WHERE r
 """
 
 
-def book_pair_similarity(spark: SparkSession, root: str, min_reviews: int = 4) -> DataFrame:
-    """Cosine similarity of every ordered pair of supported books sharing a reader."""
-    reviews = reviews_once(spark, root, ["asin", "reviewer_id", "overall"]).select("asin", "reviewer_id", "overall")
-    supported = aggregates.supported_items(reviews, min_reviews)
-    cells = aggregates.rating_matrix(reviews.join(supported, "asin", "left_semi"))
-    return similarity.cosine_pairs(cells).where(F.col("similarity") > 0)
-
-
 def similar_books_top10(spark: SparkSession, root: str, k: int = 10, min_reviews: int = 4) -> DataFrame:
     """The ``k`` most similar books of every supported book, zero-filled."""
     reviews = reviews_once(spark, root, ["asin", "reviewer_id", "overall"]).select("asin", "reviewer_id", "overall")
@@ -85,10 +84,11 @@ def most_reviewed_book(reviews: DataFrame) -> DataFrame:
 
 
 def similar_books_for_book(spark: SparkSession, root: str, asin: str | None = None,
-                           k: int = 10, min_reviews: int = 4) -> DataFrame:
+                           k: int = 10, min_reviews: int = 4, lists_root: str | None = None) -> DataFrame:
     """One request: the ``k`` books most similar to ``asin``.
 
-    Only the requested book's readers and the books they rated are
+    With ``lists_root`` the answer is looked up in the newest published lists.
+    Before any are published, only the requested book's readers and the books they rated are
     touched, so the work is that of one neighbourhood, not the whole matrix.  Without
     ``asin`` the most-reviewed book is used.
     """
@@ -97,6 +97,8 @@ def similar_books_for_book(spark: SparkSession, root: str, asin: str | None = No
         request = most_reviewed_book(reviews)
     else:
         request = spark.createDataFrame([(asin,)], "asin string")
+    if lists_root is not None:
+        return look_up_similar(spark, lists_root, asin or request.first()["asin"]).where(F.col("rank") <= k)
     return similarity.similar_items(reviews, k, min_reviews, items=request, request=True)
 
 
@@ -113,3 +115,13 @@ def recommend_from_signup_picks(spark: SparkSession, root: str, n: int = 10,
     reviews = reviews_once(spark, root, ["asin", "reviewer_id", "overall"]).select("asin", "reviewer_id", "overall")
     picks = read_table(spark, root, "signup_picks")
     return similarity.recommend_from_picks(reviews, picks, n, min_reviews)
+
+
+def publish_similar_books(spark: SparkSession, root: str, lists_root: str | None = None,
+                          version: str | None = None) -> DataFrame:
+    """Publish the lists over history and all logged activity, then look every book up."""
+    lists_root = lists_root or new_run_dir(spark, "similar-books")
+    version = version or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H%M%S.%f")
+    merged = merge_activity(reviews_once(spark, root, REVIEW_FIELDS), activity_once(spark, root, ACTIVITY_FIELDS))
+    publish_lists(merged.select("asin", "reviewer_id", "overall"), lists_root, version)
+    return look_up_similar(spark, lists_root, version=version)

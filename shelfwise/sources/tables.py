@@ -8,6 +8,7 @@ table's key are identical, so keeping one row per key loses nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOOK_REVIEWS = T.StructType([
@@ -128,29 +129,31 @@ def read_review_json(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON-lines review records in the public review-dump layout.
 
     The dump names its fields ``asin``, ``overall``, ``reviewerID`` and
-    ``reviewText``; they are read with a declared schema and renamed to the
-    column names used throughout the package.  The time is ``review_time`` or,
-    in seconds, ``unixReviewTime``.  ``broken`` is a line that could not be
-    read, else null.
+    ``reviewText``; they are converted one by one to the types used throughout
+    the package, and a value that doesn't fit its type becomes null.  The time is
+    ``review_time`` or, in seconds, ``unixReviewTime``.  ``rest`` holds whatever the
+    columns don't: further fields and values that didn't fit, sorted by name.
+    ``broken`` is a line that is no JSON object, else null; blank lines are skipped.
     """
-    schema = T.StructType([
-        T.StructField("asin", T.StringType()),
-        T.StructField("overall", T.DoubleType()),
-        T.StructField("reviewerID", T.StringType()),
-        T.StructField("reviewText", T.StringType()),
-        T.StructField("summary", T.StringType()),
-        T.StructField("unixReviewTime", T.LongType()),
-        T.StructField("review_time", T.TimestampType()),
-        T.StructField("verified", T.BooleanType()),
-        T.StructField("helpful_votes", T.IntegerType()),
-        T.StructField("broken", T.StringType()),
-    ])
-    raw = spark.read.schema(schema).option("columnNameOfCorruptRecord", "broken").json(path)
-    return raw.selectExpr(
-        "asin", "reviewerID AS reviewer_id", "overall",
-        "reviewText AS review_text", "summary",
-        "coalesce(review_time, timestamp_seconds(unixReviewTime)) AS review_time",
-        "verified", "helpful_votes", "broken")
+    lines = spark.read.text(path, lineSep="\n").where(F.col("value").rlike(r"\S"))
+    read = lines.select("value", F.from_json("value", "map<string,string>").alias("fields"))
+    count = F.expr("try_cast(fields['helpful_votes'] AS double)")
+    columns = {
+        "asin": F.expr("fields['asin']"), "reviewer_id": F.expr("fields['reviewerID']"),
+        "overall": F.expr("try_cast(fields['overall'] AS double)"), "review_text": F.expr("fields['reviewText']"),
+        "summary": F.expr("fields['summary']"),
+        "review_time": F.expr("coalesce(try_cast(fields['review_time'] AS timestamp),"
+                              " timestamp_seconds(try_cast(fields['unixReviewTime'] AS bigint)))"),
+        "verified": F.expr("try_cast(fields['verified'] AS boolean)"),
+        "helpful_votes": F.when(count == F.floor(count), F.expr("try_cast(fields['helpful_votes'] AS double)").try_cast("int")),
+    }
+    given = {"asin": "asin", "reviewerID": "reviewer_id", "overall": "overall", "reviewText": "review_text",
+             "summary": "summary", "review_time": "review_time", "verified": "verified", "helpful_votes": "helpful_votes"}
+    typed = read.select("value", "fields", *(column.alias(name) for name, column in columns.items()))
+    held = F.array_compact(F.array(*(F.when(F.col(column).isNotNull(), F.lit(name)) for name, column in given.items())))
+    rest = F.expr("array_sort(map_entries(map_filter(fields, (k, v) -> v IS NOT NULL AND NOT array_contains(held, k))))")
+    return typed.withColumn("held", held).select(
+        *columns, F.to_json(rest).alias("rest"), F.when(F.col("fields").isNull(), F.col("value")).alias("broken"))
 
 
 def read_stream(spark: SparkSession, root: str, name: str,

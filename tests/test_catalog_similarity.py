@@ -13,7 +13,6 @@ CASES = [
     (catalog.reviews_with_min_support, catalog.FILTER_MIN_SUPPORT_SQL),
     (catalog.book_rating_matrix, catalog.RATING_MATRIX_SQL),
     (catalog.signup_popular_books, catalog.SIGNUP_POPULAR_BOOKS_SQL),
-    (similar_books.book_pair_similarity, similar_books.BOOK_PAIR_SIMILARITY_SQL),
     (similar_books.similar_books_top10, similar_books.SIMILAR_BOOKS_TOP10_SQL),
     (similar_books.similar_books_for_book, similar_books.SIMILAR_BOOKS_FOR_BOOK_SQL),
     (similar_books.recommend_from_signup_picks, similar_books.RECOMMEND_FROM_SIGNUP_PICKS_SQL),
@@ -42,7 +41,7 @@ def test_approximate_lists_recall_and_exact_values(spark, sf001, scale):
         got.setdefault(r["asin"], {})[r["neighbor_asin"]] = r["similarity"]
         assert r["similarity"] > 0
     pairs = {(r["asin"], r["neighbor_asin"]): r["similarity"] for r in
-             similar_books.book_pair_similarity(spark, sf001).collect()}
+             similar_books.similar_books_top10(spark, sf001, k=5000).where("similarity > 0").collect()}
     for a, lst in got.items():
         assert len(lst) <= 10
         for b, s in lst.items():

@@ -26,7 +26,7 @@ def test_review_json_is_read_with_declared_schema(spark):
         handle.write("\n".join(json.dumps(r) for r in records))
     df = read_review_json(spark, folder)
     assert df.columns == ["asin", "reviewer_id", "overall", "review_text", "summary", "review_time",
-                          "verified", "helpful_votes", "broken"]
+                          "verified", "helpful_votes", "rest", "broken"]
     rows = {r["asin"]: r for r in df.collect()}
     assert rows["B000000001"]["review_text"] == "Loved it"
     assert rows["B000000002"]["review_text"] is None and rows["B000000002"]["overall"] == 2.0
@@ -50,6 +50,21 @@ def test_review_dump_import_keys_records_by_content(spark, tmp_path):
     assert {r["review_time"].microsecond for r in found[0] if r["review_time"]} == {6}
 
 
+def test_review_dump_import_keeps_odd_records(spark, tmp_path):
+    # Made-up records: objects in an array, values of another type, and fields without a column.
+    lines = ['[{"asin": "ARR1"}, {"asin": "ARR2"}]', '{"asin": "B1", "helpful_votes": "3"}', '{"asin": "B2", "helpful_votes": 1.5}',
+             '{"asin": "B3", "style": {"b": 1, "a": "x"}}', '{"asin": "B3", "style": {"b": 2, "a": "x"}}', '{"asin": "B3"}',
+             '{"asin": "B4", "overall": "five", "verified": true}', "", '"text"', '{"asin": "B5", "overall": null}']
+    (tmp_path / "dump.json").write_text("\r\n".join(lines))
+    out = str(tmp_path / "out")
+    rows = intake.import_review_dump(spark, str(tmp_path / "dump.json"), out).collect()
+    assert sorted((r["asin"], r["helpful_votes"], r["overall"], r["verified"]) for r in rows) == [
+        ("B1", 3, None, None), ("B2", None, None, None), ("B3", None, None, None), ("B3", None, None, None), ("B3", None, None, None),
+        ("B4", None, None, True), ("B5", None, None, None)]
+    assert len({r["review_id"] for r in rows}) == 7
+    assert {r[0].strip() for r in spark.read.parquet(f"{out}/broken_lines").collect()} == {lines[0], lines[-2]}
+
+
 def test_dense_matrix_is_zero_filled_float(spark):
     cells = spark.createDataFrame([("b1", "u1", 5.0), ("b1", "u2", 3.0), ("b2", "u2", 4.0), ("b3", "u9", 1.0)],
                                   "asin string, reviewer_id string, rating double")
