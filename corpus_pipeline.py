@@ -16,10 +16,11 @@ from shelfwise.llm.storage import materialise, sized_ids
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents with a toxicity score under 0.3."""
+    """Keep documents with a toxicity score under 0.3; null and empty texts stay, as do rows without an id."""
     field = toxicity.fit_toxicity(spark.read.parquet(f"{root}/documents.parquet"),
                                   spark.read.parquet(f"{root}/labels.parquet"))
-    return toxicity.keep_clean(docs, field, 0.3)
+    toxic = materialise(toxicity.score_toxicity(docs, field).where("score >= 0.3").select(F.col("id").alias("doc_id")).distinct(), "toxic")
+    return docs.join(sized_ids(toxic), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -52,7 +52,8 @@ def _search(items: list[tuple[int, str]], letters_per_edit: int):
         pieces: dict[str, list[tuple[int, int]]] = {}
         budgets = []
         for number, (_, item) in enumerate(items):
-            budget = len(item) // letters_per_edit
+            # An item between spaces is a short one.
+            budget = 0 if item[0] == " " else len(item) // letters_per_edit
             budgets.append(budget)
             cuts = [len(item) * k // (budget + 1) for k in range(budget + 2)]
             for start, stop in zip(cuts, cuts[1:]):
@@ -64,7 +65,7 @@ def _search(items: list[tuple[int, str]], letters_per_edit: int):
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                body = plain(text.as_py() or b"")
+                body = f" {plain(text.as_py() or b'')} "
                 seen, found = set(), {}
                 for end, (size, uses) in automaton.iter(body):
                     for number, start in uses:
@@ -79,7 +80,7 @@ def _search(items: list[tuple[int, str]], letters_per_edit: int):
                         distance = 0 if item in around else best_distance(item, around)
                         if distance <= budget:
                             found[number] = min(distance, found.get(number, distance))
-                rows += [(key, items[n][0], d, len(items[n][1])) for n, d in found.items()]
+                rows += [(key, items[n][0], d, len(items[n][1].strip())) for n, d in found.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
@@ -92,8 +93,9 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, id_col: str
     """``id, item, distance, length`` for each document and benchmark item it contains.
 
     Case and ASCII punctuation don't count.  An item may differ by one edit per
-    ``letters_per_edit`` letters.  Items under ``least_letters`` prove nothing and
-    are left out, as are null and empty texts.  The benchmark is searched for in
+    ``letters_per_edit`` letters.  Items under ``least_letters`` are found only as
+    exactly their whole words, null and empty ones never.  Repeated documents are
+    each found, and a null id stays null.  The benchmark is searched for in
     blocks of ``block`` items; each block passes over the documents once.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
@@ -106,8 +108,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, id_col: str
 
     for row in rows:
         item = plain(bytes(row["text"]))
-        if len(item) >= least_letters:
-            items.append((row["item_id"], item))
+        if item:
+            items.append((row["item_id"], item if len(item) >= least_letters else f" {item} "))
         if len(items) == block:
             result, items = searched(result, items), []
     if items:

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's tokenizer splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's marker between texts, one token also where a text itself holds it, and its id.
+MARKER, MARKER_ID = "<|endoftext|>", 50_256
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -55,6 +57,8 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if MARKER in text:
+            return np.array([MARKER_ID], "<u4").tobytes().join(map(self.encode, text.split(MARKER)))
         odd = (text[:1] == " " or text[-1:] == " " or "  " in text or " \n" in text or "\n " in text
                or _OTHER_SPACE.search(text))
         first, *rest = _INNER_SPACE.split(text) if odd else text.split(" ")

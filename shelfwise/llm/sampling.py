@@ -15,10 +15,11 @@ def bounded_sample(rows: DataFrame, documents: DataFrame, id_col: str, size: int
                    max_bytes: int = 32_768) -> list:
     """At most ``size`` of ``rows`` with their document's text as binary.
 
-    The choice depends on ids alone.  Texts over ``max_bytes`` are left out, so
-    the driver holds at most ``size * max_bytes`` bytes.
+    The choice depends on ids alone.  Of a longer text come ``max_bytes`` from a
+    place that depends on the id, so the driver holds at most ``size * max_bytes`` bytes.
     """
     chosen = rows.orderBy(F.xxhash64(id_col), id_col).limit(size)
-    texts = documents.select(id_col, F.col("text").cast("binary").alias("text")).where(
-        F.octet_length("text") <= max_bytes)
+    start = F.pmod(F.xxhash64(F.lit("start"), id_col), F.greatest(F.octet_length("text") - max_bytes, F.lit(0)) + 1).cast("int") + 1
+    texts = documents.where(F.col("text").isNotNull()).select(
+        id_col, F.substring(F.col("text").cast("binary"), start, F.lit(max_bytes)).alias("text"))
     return texts.join(F.broadcast(chosen), id_col).orderBy(F.xxhash64(id_col)).collect()

@@ -228,23 +228,6 @@ def score_toxicity(documents: DataFrame, field: TokenField, id_col: str = "doc_i
                             F.col(text_col).cast("binary").alias("text")).mapInArrow(apply, SCORED)
 
 
-def keep_clean(documents: DataFrame, field: TokenField, limit: float, text_col: str = "text") -> DataFrame:
-    """Rows whose score is under ``limit``, columns unchanged, without a shuffle."""
-    at = documents.columns.index(text_col)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.RecordBatch.from_arrays([batch.column(at).cast(pa.binary())], names=["text"])
-            keep = []
-            for _, content, offsets in text_chunks(texts, "text", 2 << 20):
-                forms, words_at, _, _ = word_forms(content, offsets)
-                total = np.append(0.0, np.cumsum(marginals(field.emissions(forms), words_at, field.steps)[0] ** 2))
-                keep.append(field.score(np.maximum(total[words_at[1:]] - total[words_at[:-1]], 0)) < limit)
-            if keep:
-                yield batch.filter(pa.array(np.concatenate(keep)))
-    return documents.mapInArrow(apply, documents.schema)
-
-
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity score and the verdict at 0.3."""
     documents = spark.read.parquet(f"{root}/documents.parquet")

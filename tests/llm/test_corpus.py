@@ -184,6 +184,20 @@ def test_toxic_words_are_found_and_scored(spark):
             assert rows[r["id"]][1][r["spans"][0]["start"]:r["spans"][0]["stop"]].startswith("Grumblefink")
 
 
+def test_toxicity_is_learned_from_long_texts(spark):
+    # The insult is an invented word.
+    rng, rows = random.Random(5), []
+    for i in range(60):
+        words = sentence(rng, 200).split() * (40 if i % 2 else 1)
+        rows.append((i, " ".join(w if i % 2 == 0 or k % 25 else "grumblefink" for k, w in enumerate(words))))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    assert min(len(text) for i, text in rows if i % 2) > 32_768
+    field = toxicity.fit_toxicity(documents, labels)
+    got = toxicity.score_toxicity(documents, field).collect()
+    assert all((r["score"] >= 0.3) == (r["id"] % 2 == 1) for r in got)
+
+
 def test_languages_on_unseen_texts(spark):
     rng = random.Random(6)
 
@@ -211,11 +225,13 @@ def test_benchmark_items_with_edits(spark):
     rng = random.Random(7)
     item = sentence(rng, 40)
     edited = item[:50] + "x" + item[51:120] + item[122:]
-    docs = spark.createDataFrame([(1, f"start {item.upper()}! end"), (2, f"start {edited} end"), (3, sentence(rng, 200)), (4, None)],
+    docs = spark.createDataFrame([(1, f"start {item.upper()}! end"), (2, f"start {edited} end"), (3, sentence(rng, 200)), (4, None),
+                                  (5, "A (Short) question?"), (6, "shorts questions"), (7, "short"), (None, "so short")],
                                  "doc_id long, text string")
-    bench = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
-    got = {r["id"]: (r["item"], r["distance"]) for r in decontamination.find_benchmark_items(docs, bench).collect()}
-    assert got == {1: (7, 0), 2: (7, 3)}
+    bench = spark.createDataFrame([(7, item), (8, None), (9, "Short!"), (10, "..."), (11, "short question")], "item_id long, text string")
+    got = {(r["id"], r["item"]): (r["distance"], r["length"]) for r in decontamination.find_benchmark_items(docs, bench).collect()}
+    size = len(item)
+    assert got == {(1, 7): (0, size), (2, 7): (3, size), (5, 9): (0, 5), (5, 11): (0, 14), (7, 9): (0, 5), (None, 9): (0, 5)}
     assert decontamination.best_distance("kitten", "the sitting cat") == 2
 
 
@@ -224,6 +240,10 @@ def test_packing_keeps_every_id(documents, corpus):
 
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    marked = ["<|endoftext|> hello", "a  <|endoftext|><|endoftext|>b c ", " <|endoftext|>\n"]
+    corpus = corpus + [(950 + i, text, "en", "s", 1, "x") for i, text in enumerate(marked)]
+    documents = documents.unionByName(documents.sparkSession.createDataFrame(corpus[-3:], SCHEMA))
+    assert len(tokenizer.encode(marked[0]).ids) == 2
     pieces = packing.pack_documents(documents, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     for key, text, *_ in corpus:
         own = sorted((p for p in pieces if p["doc_id"] == key), key=lambda p: p["start"])
