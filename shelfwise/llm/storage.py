@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import new_run_dir
 
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def materialise(df: DataFrame, name: str, folders: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and read it back.
@@ -14,11 +17,17 @@ def materialise(df: DataFrame, name: str, folders: list[str] | None = None) -> D
     Columns in ``folders`` become folders, so a filter on them reads only its part.
 
     Cuts lineage like ``checkpoint()`` but stores compressed columns; a lost
-    executor costs only the tasks that were reading the files.
+    executor costs only the tasks that were reading the files.  Python workers get
+    ``BATCH_ROWS`` rows at a time meanwhile, as texts may be long.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path, partitionBy=folders)
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        df.write.option("compression", "zstd").parquet(path, partitionBy=folders)
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
