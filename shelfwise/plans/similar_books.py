@@ -6,14 +6,14 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import aggregates, similarity
 from shelfwise.operators.activity import merge_activity
 from shelfwise.operators.published_lists import look_up_similar, publish_lists
 from shelfwise.plans.intake import APPEND_ACTIVITY_SQL
-from shelfwise.session import new_run_dir
+from shelfwise.session import checkpoint, new_run_dir
 from shelfwise.sources.tables import ACTIVITY_FIELDS, REVIEW_FIELDS, activity_once, read_table, reviews_once
 
 _SIMILARITY_CTES = """
@@ -45,6 +45,20 @@ PUBLISH_SIMILAR_BOOKS_SQL = SIMILAR_BOOKS_TOP10_SQL.replace(
     "r AS (SELECT DISTINCT * FROM book_reviews)",
     "r AS (" + APPEND_ACTIVITY_SQL + ")", 1)
 
+NEXT_BOOKS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM book_reviews),
+sup AS (SELECT asin FROM r WHERE asin IS NOT NULL GROUP BY asin HAVING count(*) >= 4),
+first AS (SELECT reviewer_id, asin, min((review_time, review_id)) AS began FROM r
+          WHERE reviewer_id IS NOT NULL AND asin IN (SELECT asin FROM sup) GROUP BY reviewer_id, asin),
+steps AS (SELECT asin, lead(asin) OVER (PARTITION BY reviewer_id ORDER BY began) AS next_asin FROM first),
+readers AS (SELECT asin, count(*) AS n FROM first GROUP BY asin),
+pairs AS (SELECT asin, next_asin, count(*) AS n_readers FROM steps WHERE next_asin IS NOT NULL GROUP BY asin, next_asin),
+scored AS (SELECT p.*, p.n_readers / sqrt(a.n * b.n) AS score FROM pairs p
+           JOIN readers a ON a.asin = p.asin JOIN readers b ON b.asin = p.next_asin),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY asin ORDER BY round(score, 6) DESC, next_asin) AS rank FROM scored)
+SELECT asin, CAST(rank AS INTEGER) AS rank, next_asin, n_readers, score FROM ranked WHERE rank <= 10
+"""
+
 SIMILAR_BOOKS_FOR_BOOK_SQL = "WITH " + _SIMILARITY_CTES + """,
 x AS (SELECT asin FROM (SELECT asin, count(*) AS n FROM r WHERE asin IS NOT NULL GROUP BY asin)
       ORDER BY n DESC, asin LIMIT 1),
@@ -125,3 +139,23 @@ def publish_similar_books(spark: SparkSession, root: str, lists_root: str | None
     merged = merge_activity(reviews_once(spark, root, REVIEW_FIELDS), activity_once(spark, root, ACTIVITY_FIELDS))
     publish_lists(merged.select("asin", "reviewer_id", "overall"), lists_root, version)
     return look_up_similar(spark, lists_root, version=version)
+
+
+def next_books(spark: SparkSession, root: str, k: int = 10, min_reviews: int = 4) -> DataFrame:
+    """The books that readers most often go on to directly after each book.
+
+    Readers' books are in order of their first review.  ``score`` sets the readers
+    who go on against the readers of both books, so a book that everybody reads
+    doesn't follow everything.  Only sufficiently reviewed books count.
+    """
+    reviews = reviews_once(spark, root, ["asin", "reviewer_id", "review_time"])
+    supported = aggregates.supported_items(reviews, min_reviews)
+    first = checkpoint(reviews.where(F.col("reviewer_id").isNotNull()).groupBy("reviewer_id", "asin")
+                       .agg(F.min(F.struct("review_time", "review_id")).alias("_at")).join(supported, "asin", "left_semi"))
+    in_order = Window.partitionBy("reviewer_id").orderBy("_at")
+    steps = first.select("asin", F.lead("asin").over(in_order).alias("next_asin")).where(F.col("next_asin").isNotNull())
+    readers = first.groupBy("asin").agg(F.count(F.lit(1)).alias("_n"))
+    scored = (steps.groupBy("asin", "next_asin").agg(F.count(F.lit(1)).alias("n_readers"))
+              .join(readers, "asin").join(readers.select(F.col("asin").alias("next_asin"), F.col("_n").alias("_next_n")), "next_asin")
+              .withColumn("score", F.col("n_readers") / F.sqrt(F.col("_n") * F.col("_next_n"))))
+    return similarity.top_k_per_group(scored, "asin", k, "score", "next_asin").select("asin", "rank", "next_asin", "n_readers", "score")

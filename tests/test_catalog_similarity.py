@@ -15,6 +15,7 @@ CASES = [
     (catalog.signup_popular_books, catalog.SIGNUP_POPULAR_BOOKS_SQL),
     (similar_books.similar_books_top10, similar_books.SIMILAR_BOOKS_TOP10_SQL),
     (similar_books.similar_books_for_book, similar_books.SIMILAR_BOOKS_FOR_BOOK_SQL),
+    (similar_books.next_books, similar_books.NEXT_BOOKS_SQL),
     (similar_books.recommend_from_signup_picks, similar_books.RECOMMEND_FROM_SIGNUP_PICKS_SQL),
 ]
 
