@@ -232,7 +232,10 @@ def test_benchmark_items_with_edits(spark):
     got = {(r["id"], r["item"]): (r["distance"], r["length"]) for r in decontamination.find_benchmark_items(docs, bench).collect()}
     size = len(item)
     assert got == {(1, 7): (0, size), (2, 7): (3, size), (5, 9): (0, 5), (5, 11): (0, 14), (7, 9): (0, 5), (None, 9): (0, 5)}
-    assert decontamination.best_distance("kitten", "the sitting cat") == 2
+    twice = decontamination.find_benchmark_items(docs.where("doc_id = 2").unionAll(docs.where("doc_id = 2")), bench.unionAll(bench))
+    assert [tuple(r) for r in twice.collect()] == [(2, 7, 3, size)] * 4
+    assert decontamination.find_benchmark_items(docs, bench.limit(0)).count() == 0
+    assert decontamination.best_distance(b"kitten", b"the sitting cat") == 2
 
 
 def test_packing_keeps_every_id(documents, corpus):
