@@ -8,13 +8,17 @@ each training event is predicted from the counts without itself.
 Counts cover the whole corpus and live in no single place.  Documents are read in
 blocks; a block asks for the totals of its distinct words and word pairs with one
 packed array of differences per key range, each range adds up what all blocks counted, and the
-answers return in the order asked.
+answers return in the order asked.  Blocks and key ranges are sized by bytes of text,
+so more documents make more of them, not larger ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +29,12 @@ from shelfwise.llm.storage import materialise
 END = np.uint64(0x5851F42D4C957F2D)
 #: Training counts of the previous word that open a new bucket of contexts.
 CONTEXTS = np.array([2, 4, 16, 256, 65_536])
-#: Weights that a bucket can take.
-WEIGHTS = np.array([0, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95])
 #: Steps in which ratios of bigram to unigram estimates are counted, in natural logarithms.
 _RATIOS = np.linspace(-12, 24, 361)
 _ASKED = "bucket long, block long, keys binary, counts binary"
-_ANSWERED = "block long, bucket long, totals binary, vocabulary long"
-_SCORED = ("id long, training boolean, n_tokens long, n_known long, known_score double, scores array<double>, "
-           "vocabulary long, ratios array<long>")
+_ANSWERED = "block long, bucket long, totals binary, vocabulary long, tokens long"
+_COUNTED = "id long, training boolean, words binary, pairs binary, vocabulary long, tokens long"
+_SCORED = "id long, training boolean, n_tokens long, n_known long, known_score double, score double"
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -82,101 +84,122 @@ def _answer(table: pa.Table) -> pa.Table:
     sums = np.bincount(place, counts, len(keys))
     totals = sums.astype(np.uint64)[place]
     cuts = np.cumsum([0, *map(len, asked)])
-    known = int(((keys & np.uint64(1) == 1) & (sums > 0)).sum())
+    of_words = sums[keys & np.uint64(1) == 1]
+    rest = [0] * (len(asked) - 1)
     return pa.table({
         "block": table["block"], "bucket": table["bucket"],
         "totals": pa.array([_packed(totals[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary()),
         # Told once for each range.
-        "vocabulary": pa.array([known] + [0] * (len(asked) - 1), pa.int64())})
+        "vocabulary": pa.array([int((of_words > 0).sum()), *rest], pa.int64()),
+        "tokens": pa.array([int(of_words.sum()), *rest], pa.int64())})
 
 
-def _score(train_tokens: int, vocabulary: int):
-    everything = train_tokens + vocabulary + 1
+def _count(table: pa.Table, answers: pa.Table) -> pa.Table:
+    """Training counts of each token of a document, and of its pair with the one before."""
+    tokens, pairs, offsets = _events(table)
+    order = np.argsort(answers["bucket"].to_numpy())
+    blobs = answers["totals"].to_pylist()
+    totals = np.concatenate([_unpacked(blobs[i], np.uint64) for i in order])
+    place = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)[1]
+    rest = [0] * (len(table) - 1)
 
-    def apply(table: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, pairs, offsets = _events(table)
-        order = np.argsort(answers["bucket"].to_numpy())
-        blobs = answers["totals"].to_pylist()
-        totals = np.concatenate([_unpacked(blobs[i], np.uint64) for i in order]).astype(np.int64)
-        place = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)[1]
-        word, pair = totals[place[:len(tokens)]], totals[place[len(tokens):]]
-        first = offsets[:-1]
-        before = np.roll(word, 1)
-        # A document's first word follows an end, and its last token is one.
-        before[first] = word[offsets[1:] - 1]
-        context = np.digitize(before, CONTEXTS)
-
-        def sums(x: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(x, first)
-
-        unigram, bigram = (word + 1) / everything, pair / np.maximum(before, 1)
-        scores = np.zeros((len(first), len(CONTEXTS) + 1, len(WEIGHTS)))
-        for k, weight in enumerate(WEIGHTS):
-            logs = np.log10(weight * bigram + (1 - weight) * unigram)
-            for c in range(len(CONTEXTS) + 1):
-                scores[:, c, k] = sums(np.where(context == c, logs, 0.0))
-        training = table["training"].to_numpy()
-        own = np.repeat(training, np.diff(offsets)) & (before > 1)
-        ratio = (pair[own] - 1) / (before[own] - 1) / (word[own] / everything)
-        bins = np.where(ratio > 0, np.digitize(np.log(np.maximum(ratio, 1e-12)), _RATIOS) + 1, 0)
-        width = len(_RATIOS) + 2
-        ratios = np.bincount(context[own] * width + bins, minlength=width * (len(CONTEXTS) + 1))
-        rest = len(first) - 1
-        return pa.table({
-            "id": table["id"], "training": table["training"], "n_tokens": pa.array(np.diff(offsets)),
-            "n_known": pa.array(sums((word > 0).astype(np.int64))), "known_score": pa.array(sums(np.log10(word + 1.0))),
-            "scores": pa.array(list(scores.reshape(len(first), -1)), pa.list_(pa.float64())),
-            # A block's statistics travel with its first document.
-            "vocabulary": pa.array([sum(answers["vocabulary"].to_pylist())] + [0] * rest, pa.int64()),
-            "ratios": pa.array([ratios.tolist()] + [None] * rest, pa.list_(pa.int64()))})
+    def by_document(places: np.ndarray) -> pa.Array:
+        return pa.array([_packed(totals[places[i:j]]) for i, j in zip(offsets[:-1], offsets[1:])], pa.binary())
+
+    return pa.table({
+        "id": table["id"], "training": table["training"], "words": by_document(place[:len(tokens)]), "pairs": by_document(place[len(tokens):]),
+        # A block's sums travel with its first document.
+        "vocabulary": pa.array([sum(answers["vocabulary"].to_pylist()), *rest], pa.int64()),
+        "tokens": pa.array([sum(answers["tokens"].to_pylist()), *rest], pa.int64())})
+
+
+def _documents(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 20
+               ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of rows of about so many tokens, with the counts of words, pairs and words before, and row offsets."""
+    for batch in batches:
+        run = np.cumsum(pc.binary_length(batch["words"]).to_numpy(), dtype=np.int64) // (8 * tokens)
+        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(batch)]
+        for start, stop in zip(cuts, cuts[1:]):
+            if start == stop:
+                continue
+            rows = batch.slice(start, stop - start)
+            words, pairs = ([_unpacked(x.as_py(), np.int64) for x in rows[name]] for name in ("words", "pairs"))
+            offsets = np.cumsum([0, *map(len, words)])
+            word, pair = np.concatenate(words), np.concatenate(pairs)
+            before = np.roll(word, 1)
+            # A document's first word follows an end, and its last token is one.
+            before[offsets[:-1]] = word[offsets[1:] - 1]
+            yield rows, word, pair, before, offsets
+
+
+def _compare(everything: int):
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, word, pair, before, offsets in _documents(batches):
+            own = np.repeat(rows["training"].to_numpy(zero_copy_only=False), np.diff(offsets)) & (before > 1)
+            ratio = (pair[own] - 1) / (before[own] - 1) / (word[own] / everything)
+            bins = np.where(ratio > 0, np.digitize(np.log(np.maximum(ratio, 1e-12)), _RATIOS) + 1, 0)
+            counts = np.bincount(np.digitize(before[own], CONTEXTS) * (len(_RATIOS) + 2) + bins)
+            cells = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(counts[cells], pa.int64())], names=["cell", "n"])
     return apply
 
 
-def learn_weights(ratios: np.ndarray, rounds: int = 100) -> list[int]:
-    """The position in ``WEIGHTS`` of each context bucket's weight, by expectation-maximisation."""
+def _score(everything: int, weights: np.ndarray):
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, word, pair, before, offsets in _documents(batches):
+            weight = weights[np.digitize(before, CONTEXTS)]
+            logs = np.log10(weight * pair / np.maximum(before, 1) + (1 - weight) * (word + 1) / everything)
+            sums = [pa.array(np.add.reduceat(x, offsets[:-1])) for x in ((word > 0).astype(np.int64), np.log10(word + 1.0), logs)]
+            yield pa.RecordBatch.from_arrays([rows["id"], rows["training"], pa.array(np.diff(offsets)), *sums],
+                                             names=["id", "training", "n_tokens", "n_known", "known_score", "score"])
+    return apply
+
+
+def learn_weights(ratios: np.ndarray, rounds: int = 100) -> np.ndarray:
+    """The bigram weight of each context bucket, by expectation-maximisation; 0 where nothing was counted."""
     middle = np.exp(np.append(_RATIOS[0], (_RATIOS + np.append(_RATIOS[1:], _RATIOS[-1])) / 2))
     value = np.append(0.0, middle)
-    chosen = []
+    learned = []
     for counts in ratios.reshape(len(CONTEXTS) + 1, -1):
-        weight = 0.5
+        weight = 0.5 if counts.sum() else 0.0
         for _ in range(rounds if counts.sum() else 0):
             weight = float((counts * weight * value / (weight * value + 1 - weight)).sum() / counts.sum())
             weight = min(weight, 0.999)
-        chosen.append(int(np.abs(WEIGHTS - (weight if counts.sum() else 0)).argmin()))
-    return chosen
+        learned.append(weight)
+    return np.array(learned)
 
 
-def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
+                group_bytes: int = 32 << 20) -> DataFrame:
     """``id, training, n_tokens, n_known, train_tokens, vocabulary, known_score, score`` of every row.
 
     A-Z count as lower case, and every text ends with an end token; a null text is
     that token alone.  ``known_score`` is the sum of log10(count + 1), ``score`` the
     log10 probability of the text.  ``training`` says which rows are counted; null
-    means not.  Rows that repeat are counted and scored again.
+    means not.  Rows that repeat are counted and scored again; a null id stays null.
+    A task holds about ``group_bytes`` of text at a time, or one longer text.
     """
     spark = documents.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(training, F.lit(False)).alias("training"),
-                            F.col(text_col).alias("text"))
-    plain = F.lower(F.translate(F.coalesce("text", F.lit("")), "\t\n\x0b\f\r", "     "))
-    found = rows.where("training").select(F.explode(F.split(plain, " ")).alias("word"))
-    size = found.agg(F.count(F.when(F.col("word") != "", 1)), F.approx_count_distinct("word", 0.02)).first()
-    train_tokens = size[0] + rows.where("training").count()
-
-    blocks = rows.select("id", "training", F.col("text").cast("binary").alias("text"),
-                         F.pmod(F.xxhash64("id"), F.lit(2 * ranges)).alias("block"))
+                            F.col(text_col).cast("binary").alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // group_bytes))
+    # Rows without an id are dealt by their text.
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64(F.coalesce("id", F.xxhash64("text"))), F.lit(2 * ranges)))
     answers = (blocks.groupBy("block").applyInArrow(_ask(ranges), _ASKED)
                .groupBy("bucket").applyInArrow(_answer, _ANSWERED))
-    scored = materialise(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score(train_tokens, size[1]), _SCORED), "text-scores")
-    vocabulary = scored.agg(F.sum("vocabulary")).first()[0] or 0
-    cells = (len(_RATIOS) + 2) * (len(CONTEXTS) + 1)
-    counts = dict(scored.where("ratios is not null").select(F.posexplode("ratios").alias("cell", "n")).where("n > 0")
-                  .groupBy("cell").agg(F.sum("n")).collect())
-    chosen = learn_weights(np.array([counts.get(i, 0) for i in range(cells)], float))
-    score = sum((F.col("scores")[c * len(WEIGHTS) + k] for c, k in enumerate(chosen)), F.lit(0.0))
+    counted = materialise(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_count, _COUNTED), "word-counts")
+    vocabulary, train_tokens = (x or 0 for x in counted.agg(F.sum("vocabulary"), F.sum("tokens")).first())
+    everything = train_tokens + vocabulary + 1
+
+    counted = counted.select("id", "training", "words", "pairs")
+    ratios = np.zeros((len(_RATIOS) + 2) * (len(CONTEXTS) + 1))
+    compared = materialise(counted.mapInArrow(_compare(everything), "cell long, n long").groupBy("cell").agg(F.sum("n")), "ratios")
+    for cell, n in compared.collect():
+        ratios[cell] = n
+    scored = materialise(counted.mapInArrow(_score(everything, learn_weights(ratios)), _SCORED), "text-scores")
     return scored.select("id", "training", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
-                         F.lit(vocabulary).cast("long").alias("vocabulary"), "known_score", score.alias("score"))
+                         F.lit(vocabulary).cast("long").alias("vocabulary"), "known_score", "score")
 
 
 def text_probabilities(spark: SparkSession, root: str) -> DataFrame:

@@ -269,3 +269,43 @@ def test_language_model_counts(documents, corpus):
         r = got[key]
         assert (r["n_tokens"], r["n_known"], r["vocabulary"]) == (len(words), sum(w in known for w in words), len(known))
         assert r["train_tokens"] == sum(len(w) for k, w in tokens.items() if k % 3) and r["score"] < 0
+
+
+def test_language_model_scores_are_probabilities(spark):
+    """Scores equal a plain bigram model, whose probabilities over all words and one unknown word sum to 1."""
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(3)
+    texts = {i: " ".join(rng.choice("a b c d e f g".split()) for _ in range(rng.randint(0, 30))) for i in range(60)}
+    texts |= {60: "unseen A b", 61: None, 62: ""}
+    tokens = {i: (t or "").lower().split() + ["</>"] for i, t in texts.items()}
+    words, pairs = Counter(), Counter()
+    for i in range(60):
+        words.update(tokens[i])
+        pairs.update(zip(["</>", *tokens[i]], tokens[i]))
+    everything = sum(words.values()) + len(words) + 1
+
+    width = len(language_model._RATIOS) + 2
+    cells = np.zeros(width * (len(language_model.CONTEXTS) + 1))
+    for (before, word), n in pairs.items():
+        if words[before] > 1:
+            ratio = (n - 1) / (words[before] - 1) / (words[word] / everything)
+            cell = np.digitize(np.log(ratio), language_model._RATIOS) + 1 if ratio else 0
+            cells[np.digitize(words[before], language_model.CONTEXTS) * width + cell] += n
+    weights = language_model.learn_weights(cells)
+
+    def probability(word: str, before: str) -> float:
+        weight = weights[np.digitize(words[before], language_model.CONTEXTS)]
+        return weight * pairs[before, word] / max(words[before], 1) + (1 - weight) * (words[word] + 1) / everything
+
+    for before in [*words, "unseen"]:
+        assert abs(sum(probability(w, before) for w in [*words, "unseen"]) - 1) < 1e-9
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for size in (32 << 20, 100):
+        got = {r["id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id") < 60, group_bytes=size).collect()}
+        assert got.keys() == texts.keys()
+        for i, found in tokens.items():
+            assert abs(got[i] - sum(np.log10(probability(w, b)) for b, w in zip(["</>", *found], found))) < 1e-6
+    assert language_model.score_texts(docs.limit(0), F.col("doc_id") < 60).count() == 0
