@@ -182,6 +182,34 @@ def filled_lists(top_positive: DataFrame, supported: DataFrame, heads: DataFrame
     return ranked.select("asin", "rank", "neighbor_asin", "similarity")
 
 
+def similar_items_by_shelf(reviews: DataFrame, shelves: DataFrame, k: int = 10, min_reviews: int = 4,
+                           hot_reader_chunk: int = HOT_READER_CHUNK) -> DataFrame:
+    """The ``k`` most similar supported books of each supported book on its own shelf.
+
+    ``shelves`` gives each book's ``category``; books without one have no list
+    and are in none.  Lists are ranked and filled as in ``similar_items``, from
+    the whole shelf.  A reader counts as another reader on every shelf, so
+    books of different shelves never meet in the join.
+    """
+    supported, cells = supported_cells(reviews, min_reviews)
+    placed = checkpoint(supported.join(shelves.where(F.col("category").isNotNull()).select("asin", "category"), "asin"))
+    on_shelf = cells.join(placed, "asin").select(
+        "asin", F.struct("reviewer_id", "category").alias("reviewer_id"), "rating")
+    positive = cosine_pairs(on_shelf, hot_reader_chunk=hot_reader_chunk).where(F.col("similarity") > 0)
+    top_positive = top_k_per_group(positive, "asin", k).drop("rank")
+    # A book of similarity 0 in a list has fewer than k smaller keys before it, apart from the list's own book.
+    smallest = (placed.withColumn("_n", F.row_number().over(Window.partitionBy("category").orderBy("asin")))
+                .where(F.col("_n") <= k + 1)
+                .groupBy("category").agg(F.collect_list("asin").alias("_fill")))
+    fill = (placed.join(smallest, "category")
+            .select("asin", F.explode("_fill").alias("neighbor_asin"), F.lit(0.0).alias("similarity"))
+            .where(F.col("asin") != F.col("neighbor_asin")))
+    candidates = (top_positive.unionByName(fill)
+                  .groupBy("asin", "neighbor_asin").agg(F.max("similarity").alias("similarity")))
+    return (top_k_per_group(candidates, "asin", k).join(placed, "asin")
+            .select("asin", "category", "rank", "neighbor_asin", "similarity"))
+
+
 def neighbour_lists(reviews: DataFrame, k: int = 10, depth: int = 40,
                     min_reviews: int = 4) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Everything that answers similarity requests later, without the reviews.

@@ -59,6 +59,16 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY asin ORDER BY round(score,
 SELECT asin, CAST(rank AS INTEGER) AS rank, next_asin, n_readers, score FROM ranked WHERE rank <= 10
 """
 
+SIMILAR_BOOKS_BY_CATEGORY_SQL = "WITH " + _SIMILARITY_CTES + """,
+shelf AS (SELECT b.asin, b.category FROM books b JOIN sup USING (asin) WHERE b.category IS NOT NULL),
+allp AS (SELECT s1.asin AS asin, s1.category, s2.asin AS neighbor_asin, coalesce(p.similarity, 0.0) AS similarity
+         FROM shelf s1 JOIN shelf s2 ON s1.category = s2.category AND s1.asin <> s2.asin
+         LEFT JOIN pos p ON p.asin = s1.asin AND p.neighbor_asin = s2.asin),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY asin
+                     ORDER BY round(similarity, 6) DESC, neighbor_asin) AS rank FROM allp)
+SELECT asin, category, CAST(rank AS INTEGER) AS rank, neighbor_asin, similarity FROM ranked WHERE rank <= 10
+"""
+
 SIMILAR_BOOKS_FOR_BOOK_SQL = "WITH " + _SIMILARITY_CTES + """,
 x AS (SELECT asin FROM (SELECT asin, count(*) AS n FROM r WHERE asin IS NOT NULL GROUP BY asin)
       ORDER BY n DESC, asin LIMIT 1),
@@ -91,6 +101,12 @@ def similar_books_top10(spark: SparkSession, root: str, k: int = 10, min_reviews
     return similarity.similar_items(reviews, k, min_reviews)
 
 
+def similar_books_by_category(spark: SparkSession, root: str, k: int = 10, min_reviews: int = 4) -> DataFrame:
+    """For category pages: the ``k`` most similar books of every supported book within its category."""
+    reviews = reviews_once(spark, root, ["asin", "reviewer_id", "overall"]).select("asin", "reviewer_id", "overall")
+    return similarity.similar_items_by_shelf(reviews, read_table(spark, root, "books"), k, min_reviews)
+
+
 def most_reviewed_book(reviews: DataFrame) -> DataFrame:
     """One-row frame with the book of most review rows (ties by key)."""
     counts = aggregates.item_review_counts(reviews, name="_n")
