@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 #: Number of equally likely buckets a key falls into.
 BUCKETS = 10000
+#: Bits of the sort key that ``seeded_order`` gives.
+HASH_BITS = 60
 
 
 def _key(seed: int, key) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 
@@ -43,6 +44,20 @@ def test_exact_split_counts(spark):
         assert counts.get("train", 0) == n - h
 
 
+def test_exact_split_follows_the_hash_order(spark):
+    df = spark.range(3000).select(F.col("id").alias("review_id"), F.lit("text").alias("review_text"))
+    got = {r["review_id"]: r["split"] for r in splits.exact_split(df, seed=5).collect()}
+    order = sorted(got, key=lambda i: (int(hashlib.md5(f"5:{i}".encode()).hexdigest()[:15], 16), i))
+    assert [got[i] for i in order] == ["test"] * 150 + ["validation"] * 150 + ["train"] * 2700
+    assert splits.exact_split(df.limit(0)).count() == 0
+
+
+def test_exact_split_moves_no_text(spark):
+    df = spark.range(100).select(F.col("id").alias("review_id"), F.lit("text").alias("review_text"))
+    plan = splits.exact_split(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+
+
 def _brute_cosine(cells):
     items = sorted({i for i, _, _ in cells})
     vec = {i: {} for i in items}
