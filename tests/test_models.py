@@ -49,6 +49,35 @@ def test_factor_model_learns_planted_groups(spark):
     assert rmse < baseline
 
 
+@pytest.mark.parametrize("part_ratings", [100_000, 7])
+def test_reader_factors_are_the_exact_minimum(spark, part_ratings):
+    encoded, _, _ = factors.index_ratings(_planted_ratings(spark))
+    model = factors.fit_factors(encoded, "overall", rank=12, max_iter=2, blocks=3, part_ratings=part_ratings)
+    books = {r["id"]: np.array(r["features"], float) for r in model.itemFactors.collect()}
+    rated = {}
+    for r in encoded.collect():
+        rated.setdefault(r["reviewer_idx"], []).append((books[r["asin_idx"]], r["overall"]))
+    readers = {r["id"]: np.array(r["features"], float) for r in model.userFactors.collect()}
+    assert readers.keys() == rated.keys()
+    for reader, found in readers.items():
+        rows, targets = np.array([b for b, _ in rated[reader]]), np.array([t for _, t in rated[reader]])
+        slope = rows.T @ (rows @ found - targets) + 0.01 * len(rows) * found
+        # Lower is possible neither by moving a positive number nor by raising a zero.
+        assert found.min() >= 0 and np.abs(np.minimum(found, slope)).max() < 1e-3
+
+
+def test_factor_model_round_trip(spark):
+    encoded, _, _ = factors.index_ratings(_planted_ratings(spark))
+    model = factors.fit_factors(encoded, "overall", rank=3, max_iter=1, blocks=2)
+    path = tempfile.mkdtemp(prefix="factor-model-") + "/model"
+    artifacts.save_factor_model(model, path)
+    loaded = artifacts.load_factor_model(spark, path)
+    assert loaded.rank == 3
+    assert sorted(loaded.transform(encoded).collect()) == sorted(model.transform(encoded).collect())
+    with pytest.raises(Exception):
+        artifacts.save_factor_model(model, path)
+
+
 def _planted_text(spark, n=600):
     rng = np.random.default_rng(4)
     rows = []
