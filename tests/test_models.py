@@ -111,6 +111,22 @@ def test_text_classifier_beats_majority_and_keeps_best_epoch(spark):
     assert scored.where(F.col("sentiment").isNull() | ~F.col("sentiment").between(1, 5)).count() == 0
 
 
+def test_all_epochs_are_judged_at_once_as_spark_ml_scores_them(spark):
+    framed = text_model.text_frame(_planted_text(spark, 200))
+    stages, cached, featurised = text_model._fit_features(framed)
+    heads = [text_model._classifier(epochs).fit(featurised) for epochs in (1, 3)]
+    losses, accuracies = text_model._fit_by_head(heads, featurised)
+    for head, loss, accuracy in zip(heads, losses, accuracies):
+        scored = head.transform(featurised).select("label", "rawPrediction", "prediction").collect()
+        logits = np.array([r["rawPrediction"].toArray() for r in scored])
+        labels = np.array([int(r["label"]) for r in scored])
+        want = np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(len(labels)), labels]
+        assert abs(loss - want.mean()) < 1e-9
+        assert abs(accuracy - np.mean([r["label"] == r["prediction"] for r in scored])) < 1e-12
+    assert text_model._fit_by_head(heads, featurised.limit(0)) == ([None, None], [None, None])
+    cached.unpersist()
+
+
 def test_text_model_round_trip(spark):
     framed = text_model.text_frame(_planted_text(spark, 200))
     model = text_model.fit_text_scorer(framed, epochs=3)
