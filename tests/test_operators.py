@@ -7,6 +7,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -125,6 +126,26 @@ def test_top_n_unseen_all_matches_brute_force(spark):
                 assert got[(u, rank)] == (b, s)
 
 
+def test_block_top_n_sorts_only_books_that_can_win(monkeypatch):
+    rng = np.random.default_rng(6)
+    books = pd.DataFrame({"asin": [f"b{j:05d}" for j in rng.permutation(5000)],
+                          "_bf": list(np.vstack([rng.random((4000, 6)), np.tile(rng.random(6), (1000, 1))]).astype(np.float32))})
+    vectors = np.vstack([rng.random((40, 6)), np.zeros((2, 6)), -rng.random((3, 6))]).astype(np.float32)
+    seen = [None if i % 3 else list(rng.choice(books["asin"], 900)) + ["unknown"] for i in range(len(vectors))]
+    readers = pd.DataFrame({"reviewer_id": [f"u{i}" for i in range(len(vectors))], "_uf": list(vectors), "_seen": seen})
+    sorted_columns, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda x, **how: (sorted_columns.append(x.size), argsort(x, **how))[1])
+    got = recommend._block_top_n(5, "reviewer_id", "asin", 16)((0, 0), readers, books)
+    # All books are sorted only for the five readers whose best ones may be tied with a thousand others.
+    assert sum(size for size in sorted_columns if size > len(books)) <= 5 * len(books)
+    got = {u: list(zip(x["asin"], x["score"])) for u, x in got.groupby("reviewer_id")}
+    b = np.stack(books["_bf"]).astype(float)
+    for i, u in enumerate(vectors.astype(float)):
+        best = sorted((-round(s, 6), a, s) for a, s in zip(books["asin"], b @ u) if a not in set(seen[i] or ()))[:5]
+        mine = sorted((-round(s, 6), a) for a, s in got[f"u{i}"])
+        assert mine == [(s, a) for s, a, _ in best]
+
+
 def test_classification_report_on_hand_case(spark):
     rows = [(5, [0.0, 0.0, 0.0, 0.0, 2.0]), (4, [0.0, 0.0, 0.0, 0.0, 2.0]),
             (4, [0.0, 0.0, 0.0, 2.0, 0.0]), (1, [2.0, 0.0, 0.0, 0.0, 0.0]),
