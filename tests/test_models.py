@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import factors, splits, text_model
+from shelfwise.operators import factors, softmax_regression, splits, text_model
 from shelfwise.sources import artifacts
 
 # Made-up review vocabulary for the test: one disjoint word list per star.
@@ -127,6 +127,34 @@ def test_all_epochs_are_judged_at_once_as_spark_ml_scores_them(spark):
     cached.unpersist()
 
 
+def test_one_run_gives_the_model_of_every_epoch(spark):
+    framed = text_model.text_frame(_planted_text(spark, 200))
+    _, cached, featurised = text_model._fit_features(framed)
+    heads = text_model._fit_heads(featurised, 6)
+    assert len(heads) == 6
+    for epoch in (1, 2, 6):
+        want = text_model._classifier(epoch).fit(featurised)
+        assert np.abs(heads[epoch - 1].coefficientMatrix.toArray() - want.coefficientMatrix.toArray()).max() < 1e-8
+        assert np.abs(heads[epoch - 1].interceptVector.toArray() - want.interceptVector.toArray()).max() < 1e-8
+    # A single label leaves nothing to learn; the models still are Spark ML's.
+    same = text_model._fit_heads(featurised.where("label = 4"), 2)
+    assert [head.interceptVector.toArray().argmax() for head in same] == [4, 4]
+    cached.unpersist()
+
+
+def test_all_epochs_take_about_as_many_passes_as_one_fit():
+    looks = []
+
+    def objective(at):
+        looks.append(at)
+        return ((at - 3) ** 4).sum() + (at ** 2).sum(), 4 * (at - 3) ** 3 + 2 * at
+
+    path = softmax_regression.descend(objective, np.zeros(5), 10)
+    assert len(path) == 10 and len(looks) <= 20
+    values = [objective(at)[0] for at in path]
+    assert values == sorted(values, reverse=True) and np.abs(objective(path[-1])[1]).max() < 1e-3
+
+
 def test_text_model_round_trip(spark):
     framed = text_model.text_frame(_planted_text(spark, 200))
     model = text_model.fit_text_scorer(framed, epochs=3)
