@@ -15,6 +15,9 @@ Readers above ``hot_reader_chunk`` books are therefore split: their cells on
 one side are spread over ``ceil(d / chunk)`` salt values by book hash and the
 other side is replicated per salt, so no task holds more than ``chunk * d``
 products of one reader.
+
+Lists of the best neighbours don't need every pair: ``nearest_pairs`` adds the
+products up in blocks and passes only each book's best on.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import seeded_uniform
 from shelfwise.operators.aggregates import rating_matrix, supported_items
+from shelfwise.operators.nearest import nearest_items
 from shelfwise.session import checkpoint
 
 #: Rated books per reader above which the reader's products are split.
@@ -98,6 +102,11 @@ def cosine_pairs(cells: DataFrame, items: DataFrame | None = None, item: str = "
             .select(F.col("_p.a").alias("asin"), F.col("_p.b").alias("neighbor_asin"), "similarity"))
 
 
+def nearest_pairs(cells: DataFrame, heads: DataFrame) -> DataFrame:
+    """The rows of ``cosine_pairs`` above 0 that can be among the first ``_k`` of each book in ``heads``."""
+    return nearest_items(checkpoint(normalized_cells(cells)), heads)
+
+
 def cosine_pairs_for_request(cells: DataFrame, request: DataFrame, item: str = "asin",
                              user: str = "reviewer_id", value: str = "rating") -> DataFrame:
     """(asin, neighbor_asin, similarity) for a few requested books.
@@ -138,8 +147,7 @@ def top_k_per_group(df: DataFrame, group: str, k: int, score: str = "similarity"
 
 
 def similar_items(reviews: DataFrame, k: int = 10, min_reviews: int = 4,
-                  items: DataFrame | None = None,
-                  hot_reader_chunk: int = HOT_READER_CHUNK, request: bool = False) -> DataFrame:
+                  items: DataFrame | None = None, request: bool = False) -> DataFrame:
     """The ``k`` most similar supported books of each supported book.
 
     Books are ranked by cosine similarity (rounded to 6 places, descending),
@@ -150,14 +158,12 @@ def similar_items(reviews: DataFrame, k: int = 10, min_reviews: int = 4,
     requested books and only their readers' neighbourhoods are computed.
     """
     supported, cells = supported_cells(reviews, min_reviews)
+    heads = supported if items is None else supported.join(items.select("asin"), "asin", "left_semi")
     if request and items is not None:
-        pairs = cosine_pairs_for_request(cells, items)
+        positive = cosine_pairs_for_request(cells, items).where(F.col("similarity") > 0)
     else:
-        pairs = cosine_pairs(cells, items, hot_reader_chunk=hot_reader_chunk)
-    positive = pairs.where(F.col("similarity") > 0)
+        positive = nearest_pairs(cells, heads.withColumn("_k", F.lit(k)))
     top_positive = top_k_per_group(positive, "asin", k).drop("rank")
-
-    heads = supported if items is None else supported.join(items.select("asin"), "asin", "left_semi")
     return filled_lists(top_positive, supported, heads, k)
 
 
@@ -182,20 +188,19 @@ def filled_lists(top_positive: DataFrame, supported: DataFrame, heads: DataFrame
     return ranked.select("asin", "rank", "neighbor_asin", "similarity")
 
 
-def similar_items_by_shelf(reviews: DataFrame, shelves: DataFrame, k: int = 10, min_reviews: int = 4,
-                           hot_reader_chunk: int = HOT_READER_CHUNK) -> DataFrame:
+def similar_items_by_shelf(reviews: DataFrame, shelves: DataFrame, k: int = 10, min_reviews: int = 4) -> DataFrame:
     """The ``k`` most similar supported books of each supported book on its own shelf.
 
     ``shelves`` gives each book's ``category``; books without one have no list
     and are in none.  Lists are ranked and filled as in ``similar_items``, from
     the whole shelf.  A reader counts as another reader on every shelf, so
-    books of different shelves never meet in the join.
+    books of different shelves share none.
     """
     supported, cells = supported_cells(reviews, min_reviews)
     placed = checkpoint(supported.join(shelves.where(F.col("category").isNotNull()).select("asin", "category"), "asin"))
     on_shelf = cells.join(placed, "asin").select(
         "asin", F.struct("reviewer_id", "category").alias("reviewer_id"), "rating")
-    positive = cosine_pairs(on_shelf, hot_reader_chunk=hot_reader_chunk).where(F.col("similarity") > 0)
+    positive = nearest_pairs(on_shelf, placed.select("asin", F.lit(k).alias("_k")).distinct())
     top_positive = top_k_per_group(positive, "asin", k).drop("rank")
     # A book of similarity 0 in a list has fewer than k smaller keys before it, apart from the list's own book.
     smallest = (placed.withColumn("_n", F.row_number().over(Window.partitionBy("category").orderBy("asin")))
