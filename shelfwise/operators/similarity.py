@@ -223,7 +223,7 @@ def neighbour_lists(reviews: DataFrame, k: int = 10, depth: int = 40,
     neighbours of similarity above 0, ranked in ``_rank``; and the rating cells.
     """
     supported, cells = supported_cells(reviews, min_reviews)
-    positive = cosine_pairs(cells).where(F.col("similarity") > 0)
+    positive = nearest_pairs(cells, supported.withColumn("_k", F.lit(max(k, depth))))
     neighbours = checkpoint(top_k_per_group(positive, "asin", max(k, depth)).withColumnRenamed("rank", "_rank"))
     top_positive = neighbours.where(F.col("_rank") <= k).drop("_rank")
     return filled_lists(top_positive, supported, supported, k), neighbours, cells
