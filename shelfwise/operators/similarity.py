@@ -230,8 +230,7 @@ def neighbour_lists(reviews: DataFrame, k: int = 10, depth: int = 40,
 
 
 def recommend_from_picks(reviews: DataFrame, picks: DataFrame, n: int = 10,
-                         min_reviews: int = 4, member: str = "member_id",
-                         hot_reader_chunk: int = HOT_READER_CHUNK) -> DataFrame:
+                         min_reviews: int = 4, member: str = "member_id") -> DataFrame:
     """Books most similar to a member's picks, the picks themselves excluded.
 
     ``reviews`` define the similarity.  A candidate's score is its highest
@@ -244,19 +243,18 @@ def recommend_from_picks(reviews: DataFrame, picks: DataFrame, n: int = 10,
     member with very many picks does not lengthen anyone else's candidates.
     """
     supported, cells = supported_cells(reviews, min_reviews)
-    return recommend_from_cells(supported, cells, picks, n, member, hot_reader_chunk)
+    return recommend_from_cells(supported, cells, picks, n, member)
 
 
 def recommend_from_cells(supported: DataFrame, cells: DataFrame, picks: DataFrame, n: int = 10,
-                         member: str = "member_id", hot_reader_chunk: int = HOT_READER_CHUNK) -> DataFrame:
+                         member: str = "member_id") -> DataFrame:
     """``recommend_from_picks`` from the supported books and their rating cells."""
     distinct_picks = (picks.where(F.col("asin").isNotNull()).select(member, "asin").distinct()
                       .join(supported, "asin", "left_semi"))
     counts = distinct_picks.groupBy(member).agg(F.count(F.lit(1)).alias("_p"))
     member_picks = checkpoint(distinct_picks.join(counts, member))
     depth = member_picks.groupBy("asin").agg((F.max("_p") + F.lit(n)).alias("_depth"))
-    pairs = (cosine_pairs(cells, depth.select("asin"), hot_reader_chunk=hot_reader_chunk)
-             .where(F.col("similarity") > 0))
+    pairs = nearest_pairs(cells, depth.withColumnRenamed("_depth", "_k"))
     w = Window.partitionBy("asin").orderBy(*rank_order())
     neighbours = (pairs.join(depth, "asin")
                   .withColumn("_rank", F.row_number().over(w))
