@@ -283,8 +283,7 @@ def rank_from_picks(pairs: DataFrame, member_picks: DataFrame, n: int = 10,
 
 
 def approx_similar_items(reviews: DataFrame, k: int = 10, min_reviews: int = 4,
-                         sample_scale: float = 16.0, oversample: int = 5, seed: int = 7,
-                         hot_reader_chunk: int = HOT_READER_CHUNK) -> DataFrame:
+                         sample_scale: float = 16.0, oversample: int = 5, seed: int = 7) -> DataFrame:
     """Approximate top-``k`` lists for catalogues too large for all pairs.
 
     Products are sampled in the spirit of DIMSUM (Zadeh and Goel): a cell of
@@ -293,27 +292,28 @@ def approx_similar_items(reviews: DataFrame, k: int = 10, min_reviews: int = 4,
     sums stay unbiased while the books that dominate the pair count are
     thinned.  The best ``oversample * k`` candidates per book by the
     estimate are then re-scored exactly, and the top ``k`` positive ones are
-    returned with their exact cosine.  Sampling is seeded by (book, reader),
+    returned with their exact cosine, summed over the readers of the pair's less
+    read book.  Sampling is seeded by (book, reader),
     so reruns agree.
     """
     supported = supported_items(reviews, min_reviews)
     cells = rating_matrix(reviews.join(supported, "asin", "left_semi"))
     ncells = checkpoint(normalized_cells(cells))
-    raters = ncells.groupBy("asin").agg(F.count(F.lit(1)).alias("_m"))
+    raters = checkpoint(ncells.groupBy("asin").agg(F.count(F.lit(1)).alias("_m")))
     keep = F.least(F.lit(1.0), F.lit(sample_scale) / F.sqrt(F.col("_m")))
     sampled = (ncells.join(raters, "asin").withColumn("_q", keep)
                .where(seeded_uniform(seed, "asin", "reviewer_id") < F.col("_q"))
-               .select("asin", "reviewer_id", (F.col("_v") / F.col("_q")).alias("rating")))
-    left, right = _salted(sampled.withColumnRenamed("rating", "_v"), "asin", "reviewer_id", hot_reader_chunk)
-    lhs = left.select(F.col("asin").alias("_i"), "reviewer_id", "_salt", F.col("_v").alias("_vi"))
-    rhs = right.select(F.col("asin").alias("_j"), "reviewer_id", "_salt", F.col("_v").alias("_vj"))
-    estimate = (lhs.join(rhs, ["reviewer_id", "_salt"]).where(F.col("_i") != F.col("_j"))
-                .groupBy(F.col("_i").alias("asin"), F.col("_j").alias("neighbor_asin"))
-                .agg(F.sum(F.col("_vi") * F.col("_vj")).alias("similarity")))
+               .select("asin", "reviewer_id", (F.col("_v") / F.col("_q")).alias("_v")))
+    estimate = nearest_items(checkpoint(sampled), raters.select("asin", F.lit(oversample * k).alias("_k")))
     candidates = top_k_per_group(estimate, "asin", oversample * k).select("asin", "neighbor_asin")
-    mine = ncells.select("asin", "reviewer_id", F.col("_v").alias("_vi"))
-    theirs = ncells.select(F.col("asin").alias("neighbor_asin"), "reviewer_id", F.col("_v").alias("_vj"))
-    exact = (candidates.join(mine, "asin").join(theirs, ["neighbor_asin", "reviewer_id"])
+    fewer = F.col("_m") <= F.col("_neighbor_m")
+    sided = (candidates.join(raters, "asin")
+             .join(raters.select(F.col("asin").alias("neighbor_asin"), F.col("_m").alias("_neighbor_m")), "neighbor_asin")
+             .select("asin", "neighbor_asin", F.when(fewer, F.col("asin")).otherwise(F.col("neighbor_asin")).alias("_less"),
+                     F.when(fewer, F.col("neighbor_asin")).otherwise(F.col("asin")).alias("_more")))
+    less = ncells.select(F.col("asin").alias("_less"), "reviewer_id", F.col("_v").alias("_vi"))
+    more = ncells.select(F.col("asin").alias("_more"), "reviewer_id", F.col("_v").alias("_vj"))
+    exact = (sided.join(less, "_less").join(more, ["_more", "reviewer_id"])
              .groupBy("asin", "neighbor_asin").agg(F.sum(F.col("_vi") * F.col("_vj")).alias("similarity"))
              .where(F.col("similarity") > 0))
     return top_k_per_group(exact, "asin", k).select("asin", "rank", "neighbor_asin", "similarity")
