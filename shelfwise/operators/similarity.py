explain_recommendations: deal the similarity join by its products

Symptom: on 5 million reviews the join that sums up book similarities spilled 835 MB to disk.
Evidence: the join's tasks were sized by the cells they read, 7 MB each, but every cell makes about 13 products, so 15 tasks held over 3 million sums each (peak 531 MB in a task).
Fix: count the products from the readers' degrees and deal both join sides over one task for each million; mark the requested books before that, where the cells are already grouped by book.
Effect: at 1 GB of input CPU 1240 -> 1193 s, shuffle 5.49 -> 5.66 GB, spill 0.88 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 1051 -> 457 MB; at 6 GB of input CPU 8395 -> 8047 s, shuffle 53.31 -> 55.63 GB, spill 23.80 -> 14.25 GB, read 1.53 -> 1.53 GB, longest task 327 -> 49 s, peak JVM execution memory of a task 2366 -> 1810 MB; with hot keys, at 1 GB of input CPU 3340 -> 3380 s, shuffle 18.17 -> 18.57 GB, spill 12.68 -> 12.03 GB, read 0.24 -> 0.24 GB, longest task 207 -> 72 s, peak JVM execution memory of a task 3190 -> 1854 MB.

@@ -14,7 +14,8 @@ A reader with ``d`` rated books yields ``d^2`` products, all on one join key.
 Readers above ``hot_reader_chunk`` books are therefore split: their cells on
 one side are spread over ``ceil(d / chunk)`` salt values by book hash and the
 other side is replicated per salt, so no task holds more than ``chunk * d``
-products of one reader.
+products of one reader.  Both sides are dealt over as many tasks as the number of
+products asks for: a few MB of cells can give sums that don't fit a task's memory.
 
 Lists of the best neighbours don't need every pair: ``nearest_pairs`` adds the
 products up in blocks and passes only each book's best on.
@@ -32,6 +33,8 @@ from shelfwise.session import checkpoint
 
 #: Rated books per reader above which the reader's products are split.
 HOT_READER_CHUNK = 2000
+#: Products that a task of the self-join adds up, about.
+TASK_PRODUCTS = 1_000_000
 
 
 def supported_cells(reviews: DataFrame, min_reviews: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -60,19 +63,22 @@ def normalized_cells(cells: DataFrame, item: str = "asin", user: str = "reviewer
 def _salted(ncells: DataFrame, item: str, user: str, chunk: int) -> tuple[DataFrame, DataFrame]:
     """Both sides of the self-join, hot readers spread over salt values.
 
-    The normalised cells are checkpointed: the reader degrees and both join
-    sides read them, so the scan, de-duplication, cell averages and norms run
-    once and the lineage is cut before the expensive join.
+    The left side has the cells marked ``_first``.  The normalised cells are
+    checkpointed: the reader degrees and both join sides read them, so the scan,
+    de-duplication, cell averages and norms run once and the lineage is cut
+    before the expensive join.
     """
     cells = checkpoint(ncells)
-    degree = cells.groupBy(user).agg(F.count(F.lit(1)).alias("_deg"))
+    degree = checkpoint(cells.groupBy(user).agg(F.count(F.lit(1)).alias("_deg"), F.count_if("_first").alias("_n_first")))
+    products = degree.agg(F.sum(F.col("_deg") * F.col("_n_first"))).first()[0] or 0
+    tasks = products // TASK_PRODUCTS + 1
     hot = (degree.where(F.col("_deg") > chunk)
            .select(user, F.ceil(F.col("_deg") / F.lit(chunk)).cast("int").alias("_salts")))
     tagged = (cells.join(hot, user, "left")
               .withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1))))
-    left = tagged.withColumn("_salt", F.pmod(F.xxhash64(F.col(item)), F.col("_salts")).cast("int"))
+    left = tagged.where("_first").withColumn("_salt", F.pmod(F.xxhash64(F.col(item)), F.col("_salts")).cast("int"))
     right = tagged.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return left, right
+    return left.repartition(tasks, user, "_salt"), right.repartition(tasks, user, "_salt")
 
 
 def cosine_pairs(cells: DataFrame, items: DataFrame | None = None, item: str = "asin",
@@ -85,11 +91,15 @@ def cosine_pairs(cells: DataFrame, items: DataFrame | None = None, item: str = "
     Pairs with no common reader have similarity 0 and are not listed.
     """
     ncells = normalized_cells(cells, item, user, value)
+    if items is None:
+        ncells = ncells.withColumn("_first", F.lit(True))
+    else:
+        wanted = items.select(item).distinct().withColumn("_first", F.lit(True))
+        ncells = ncells.join(wanted, item, "left")
     left, right = _salted(ncells, item, user, hot_reader_chunk)
     lhs = left.select(F.col(item).alias("_i"), user, "_salt", F.col("_v").alias("_vi"))
     rhs = right.select(F.col(item).alias("_j"), user, "_salt", F.col("_v").alias("_vj"))
     if items is not None:
-        lhs = lhs.join(items.select(F.col(item).alias("_i")).distinct(), "_i", "left_semi")
         joined = lhs.join(rhs, [user, "_salt"]).where(F.col("_i") != F.col("_j"))
         return (joined.groupBy(F.col("_i").alias("asin"), F.col("_j").alias("neighbor_asin"))
                 .agg(F.sum(F.col("_vi") * F.col("_vj")).alias("similarity")))

@@ -90,6 +90,23 @@ def test_cosine_pairs_match_brute_force_with_hot_reader_split(spark):
         assert all(got[(a, b)] == got[(b, a)] for a, b in got)
 
 
+def test_cosine_pairs_tasks_follow_the_products(spark, monkeypatch):
+    # 20 readers of all 12 books: 720 products with the three distinct books asked for, 2880 with all.
+    cells = [(f"b{i}", f"u{u}", float(1 + (i * u) % 5)) for i in range(12) for u in range(20)] + [("b0", None, 2.0)]
+    df = spark.createDataFrame(cells, "asin string, reviewer_id string, rating double")
+    items = spark.createDataFrame([("b1",), ("b1",), ("b3",), ("b7",), ("unread",), (None,)], "asin string")
+    every = {(r[0], r[1]): r[2] for r in similarity.cosine_pairs(df).collect()}
+    monkeypatch.setattr(similarity, "TASK_PRODUCTS", 100)
+    for wanted, tasks in ((items, 8), (None, 29)):
+        pairs = similarity.cosine_pairs(df, wanted)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        dealt = [line for line in plan.splitlines() if "hashpartitioning(reviewer_id" in line and "_salt" in line]
+        assert len(dealt) == 2 and all(f", {tasks})" in line for line in dealt)
+        got = {(r[0], r[1]): r[2] for r in pairs.collect()}
+        assert got.keys() == {k for k in every if wanted is None or k[0] in ("b1", "b3", "b7")}
+        assert all(abs(got[k] - every[k]) < 1e-12 for k in got)
+
+
 def test_similar_items_fill_and_tie_order(spark):
     # Book D has no common reader with anything; A and B tie at 1.0 with each other.
     rows = [(r, u, i, s) for r, (u, i, s) in enumerate([
