op13_spelling_variants: keep only trie states that can go on

Symptom: finding spelling variants took 912 s of JVM CPU and 23 s of GC on 0.49 GB of documents.
Evidence: over half of it went into walking the trie; after an edit nearly every state was written and joined once more only to find that its next letter doesn't follow there.
Fix: each edge of the trie also lists the letters after it, so states that can't match are dropped before they are written; only the trie's side of the join may be broadcast.
Effect: at 0.6 GB of input CPU 1075 -> 770 s, shuffle 0.40 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.05 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 303 -> 157 MB; at 6 GB of input CPU 4273 -> 2987 s, shuffle 8.18 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 8.66 -> 8.06 GB, longest task 42 -> 44 s, peak JVM execution memory of a task 539 -> 243 MB; with hot keys, at 0.6 GB of input CPU 580 -> 503 s, shuffle 0.19 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 115 -> 115 MB.

@@ -1,10 +1,11 @@
 """Spelling variants of a corpus' words, found on a trie that is walked by joins.
 
 A trie's edges are a table: each node (a beginning of some word) with the letters
-that follow it.  A frontier of states (word, letters read, node, edits made) moves
-down one level at a time by a join with that table.  A state may once replace,
-insert or leave out a letter and must match from then on.  States that end together
-with a word of the trie after one edit are its neighbours.
+that follow it, and for each of them the letters after that.  A frontier of states
+(word, letters read, node, edits made) moves down one level at a time by a join with
+that table.  A state may once replace, insert or leave out a letter and must match
+from then on, so after an edit only states whose next letter follows are kept.
+States that end together with a word of the trie after one edit are its neighbours.
 
 Every word is in the trie forwards and backwards, and states start in its middle: an
 edit lies in the second half of either the word or its reverse.  So states never
@@ -47,30 +48,31 @@ def one_edit_neighbours(words: DataFrame) -> DataFrame:
     inner = F.expr(f"sequence({first}, least(size, {DEEPEST}) - 1)")
     edges = both.where(F.least("size", F.lit(DEEPEST)) > first).select("word", "size", F.explode(inner).alias("depth")).groupBy(
         "depth", F.expr("left(word, depth)").alias("node"), F.expr("substring(word, depth + 1, 1)").alias("letter")).agg(
-            F.max(F.expr("size = depth + 1")).alias("ends"))
-    edges = materialise(edges.groupBy("depth", "node").agg(F.collect_list(F.struct("letter", "ends")).alias("edges")), "trie", ["depth"])
-
+            F.max(F.expr("size = depth + 1")).alias("ends"), F.array_join(F.collect_set(F.expr("substring(word, depth + 2, 1)")), "").alias("after"))
+    edges = materialise(edges.groupBy("depth", "node").agg(F.collect_list(F.struct("letter", "ends", "after")).alias("edges")), "trie", ["depth"])
+
+    # At a node that is entered, a state has read on, inserted the node's letter, or read on and left out the letter after.
+    moves = F.expr("""array(
+        struct(at + 1 as at, if(edge.letter = next, edits, 1) as edits, true as allowed),
+        struct(at as at, 1 as edits, edits = 0 as allowed),
+        struct(at + 2 as at, 1 as edits, edits = 0 and edge.letter = next as allowed))""")
+    can_go_on = """move.allowed and move.at <= size and (move.edits = 0
+        or if(move.at = size, edge.ends, contains(edge.after, substring(word, move.at + 1, 1))))"""
     frontier, met = None, []
     for depth in range(first, min(longest, DEEPEST) + 1):
-        fresh = starts.where(F.col("depth") == depth).selectExpr(
-            "word", "size", "depth as at", "left(word, depth) as node", "0 as edits", "false as ends")
+        fresh = starts.where(F.col("depth") == depth).select(
+            "word", "size", F.explode(F.expr("if(size > depth, array(0, 1), array(0))")).alias("edits"), "depth").selectExpr(
+                "word", "size", "depth + edits as at", "left(word, depth) as node", "edits", "false as ends")
         frontier = fresh if frontier is None else frontier.unionByName(fresh)
         if depth == DEEPEST:
             break
-        # Leaving out the word's next letter needs no edge.
-        options = F.when((F.col("edits") == 0) & (F.col("at") < F.col("size")), F.array(
-            F.struct("at", "edits"), F.struct((F.col("at") + 1).alias("at"), F.lit(1).alias("edits")))).otherwise(
-                F.array(F.struct("at", "edits")))
-        frontier = materialise(frontier.withColumn("option", F.explode(options)).select(
-            "word", "size", "option.at", "node", "option.edits", "ends"), "frontier")
+        frontier = materialise(frontier, "frontier")
         met.append(frontier.where("edits = 1 and at = size and ends").select("word", F.col("node").alias("near")))
         below = edges.where(F.col("depth") == depth).select("node", "edges")
-        steps = frontier.where("edits = 0 or at < size").join(below, "node").withColumn("next", F.expr("substring(word, at + 1, 1)"))
-        steps = steps.withColumn("edge", F.explode(F.expr("filter(edges, e -> edits = 0 or e.letter = next)"))).drop("edges", "ends")
-        moved = F.expr("""filter(array(
-            struct(at + 1 as at, if(edge.letter = next, edits, 1) as edits),
-            struct(at as at, 1 as edits)), m -> m.at <= size and (m.at > at or edits = 0))""")
-        frontier = steps.withColumn("move", F.explode(moved)).select(
+        # A left join, so that a small level of the trie may be broadcast, but never the states; those without an edge end below.
+        steps = frontier.where("edits = 0 or at < size").join(below, "node", "left").select(
+            "word", "size", "at", "node", "edits", F.expr("substring(word, at + 1, 1)").alias("next"), F.explode_outer("edges").alias("edge"))
+        frontier = steps.where("edits = 0 or edge.letter = next").withColumn("move", F.explode(moves)).where(can_go_on).select(
             "word", "size", "move.at", F.concat("node", "edge.letter").alias("node"), "move.edits", "edge.ends")
     if longest >= DEEPEST:
         tails = both.where(F.col("size") >= DEEPEST).selectExpr(f"left(word, {DEEPEST}) as node", f"substring(word, {DEEPEST + 1}) as tail")

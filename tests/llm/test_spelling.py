@@ -25,6 +25,26 @@ def test_neighbours_equal_all_pairs(spark):
     neighbours(spark, {"".join(rng.choice("abé") for _ in range(rng.randint(1, 7))) for _ in range(250)})
 
 
+def test_only_states_that_can_go_on_are_kept(spark, monkeypatch):
+    rng = random.Random(3)
+    words = {"".join(rng.choice("abcdefgh") for _ in range(rng.randint(4, 9))) for _ in range(150)}
+    kept = []
+
+    def recorded(df, name, folders=None, write=spelling.materialise):
+        out = write(df, name, folders)
+        kept.extend(out.collect() if name == "frontier" else ())
+        return out
+
+    monkeypatch.setattr(spelling, "materialise", recorded)
+    neighbours(spark, words)
+    both = {">" + w for w in words} | {"<" + w[::-1] for w in words}
+    beginnings = {w[:n] for w in both for n in range(len(w) + 1)}
+    edited = [r for r in kept if r["edits"] == 1 and not r["word"].startswith(r["node"])]
+    assert edited
+    for r in edited:
+        assert r["node"] in both if r["at"] == r["size"] else r["node"] + r["word"][r["at"]] in beginnings
+
+
 def test_letters_below_the_deepest_level(spark):
     rng = random.Random(2)
     words = {"a" * n for n in (1, 2, 3, 30, 31, 32, 33, 34, 63, 64, 65, 66, 67, 5000, 5001)}
